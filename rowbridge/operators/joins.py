@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is ever broadcast by an explicit hint.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
+
+    The count is taken first (a small job over a dimension table); a larger
+    table is returned unmarked and joined by shuffle, where adaptive execution
+    can still broadcast it if it turns out small at run time.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
