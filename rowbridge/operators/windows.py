@@ -126,7 +126,9 @@ def asof_join(
                .unionByName(lefts.select(key, CHUNK).distinct()
                             .withColumn("_rb_best", F.lit(None).cast(best_type))
                             .withColumn("_rb_kind", F.lit(1))))
-    earlier = Window.partitionBy(key).orderBy(CHUNK, "_rb_kind").rowsBetween(Window.unboundedPreceding, -1)
+    # Chunk markers sort before the same chunk's changes, so only earlier chunks are carried.
+    earlier = (Window.partitionBy(key).orderBy(CHUNK, F.col("_rb_kind").desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
     carry = (summary.select(key, CHUNK, "_rb_kind", F.max("_rb_best").over(earlier).alias("_rb_carry"))
              .where(F.col("_rb_kind") == 1).drop("_rb_kind"))
     joined = events.join(carry, on=[key, CHUNK], how="left")
