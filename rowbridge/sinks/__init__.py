@@ -15,8 +15,9 @@ row counts of the run.  Modes:
                     partitions, matching target rows get the supplied columns
                     replaced and the rest is inserted, all in one commit.
 
-Every mode creates a missing target from the input's schema.  Columns of types
-no target stores are rejected, by name, before anything is written.
+Every mode creates a missing target from the input's schema.  For a database
+target, columns of types it cannot store (maps, structs, intervals, and arrays
+outside PostgreSQL) are rejected, by name, before anything is written.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowbridge.operators import merge
+from rowbridge.session import shared_dir
 from rowbridge.sinks import jdbc
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.spec import WriterSpec
@@ -90,10 +92,10 @@ def write_table(
     """
     result = WriteResult(target=target_name(w), mode=w.save_mode)
     try:
-        merge.check_writable(df.schema, arrays_supported=arrays_supported(w))
+        if not w.path:
+            # Warehouse files store every Spark type; databases do not.
+            merge.check_writable(df.schema, arrays_supported=arrays_supported(w))
         if materialize_input:
-            from rowbridge.session import shared_dir
-
             shared_dir(spark)
             df = df.checkpoint(eager=True)
         if w.path:
@@ -124,6 +126,9 @@ def _upsert_input(df: DataFrame, w: WriterSpec, target_schema, result: WriteResu
         order = ["_rb_pos"]
     latest = merge.latest_per_key(kept, key_in, order).drop("_rb_pos")
     if target_schema is not None:
+        # Ordering columns only decide which row is last; they load only if the target has them.
+        lower = {n.lower() for n in target_schema.names}
+        latest = latest.drop(*[c for c in order if c.lower() not in lower and c != key_in])
         key_t = merge.resolve(target_schema.names, w.update_unique_key)
         latest = merge.check_key_cast(latest, key_in, target_schema[key_t].dataType)
         latest = merge.align_columns(latest, target_schema)
@@ -198,7 +203,8 @@ def _write_jdbc(spark, df, w, result) -> None:
         target = jdbc.read_table(spark, w)
         latest, counted, kept_obs = _upsert_input(df, w, target.schema, result)
         # Counts are taken before the merge, while the target still shows its old keys.
-        latest = latest.checkpoint(eager=True) if _has_checkpoint(spark) else latest.cache()
+        shared_dir(spark)
+        latest = latest.checkpoint(eager=True)
         classified = merge.classify(latest, target.select(merge.resolve(target.columns, w.update_unique_key)),
                                     w.update_unique_key)
         row = classified.agg(
@@ -236,13 +242,6 @@ def _write_jdbc(spark, df, w, result) -> None:
         result.rows_in = result.rows_written
 
 
-def _has_checkpoint(spark: SparkSession) -> bool:
-    from rowbridge.session import shared_dir
-
-    shared_dir(spark)
-    return True
-
-
 def read_target(spark: SparkSession, w: WriterSpec) -> DataFrame:
     """The target as it is now, for reading back what a job wrote."""
     if w.path:

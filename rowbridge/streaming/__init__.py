@@ -1,0 +1,137 @@
+"""Streaming sync jobs: the change extract and the ledger read as streams of files.
+
+Progress lives in Structured Streaming checkpoints, so a stopped job resumes
+where it left off.  Writes go through ``foreachBatch`` into warehouse tables
+whose commit records the micro-batch id: a batch replayed after a restart finds
+its id already committed and is skipped, which makes every sink exactly-once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rowbridge.functions.timeutil import utc_hour_start
+from rowbridge.operators import merge
+from rowbridge.sinks.filetable import FileTable
+
+CHANGE_ORDER = ["changed_at", "change_id"]
+# Per-key version columns kept in a streamed mirror so older changes never win.
+VERSION_TS = "_applied_changed_at"
+VERSION_ID = "_applied_change_id"
+
+
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving in ``folder`` (optionally only names matching ``pattern``) as a stream."""
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def _committed_batches(spark: SparkSession, table: FileTable, query_id: str) -> set[int]:
+    return {e["stream_batch"] for e in table.history(spark) if e.get("stream_query") == query_id}
+
+
+def _run(stream: DataFrame, checkpoint: str, handler, trigger_once: bool = True):
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
+    if trigger_once:
+        query.awaitTermination()
+    return query
+
+
+def archive_stream(stream: DataFrame, archive: FileTable, checkpoint: str, *, name: str = "archive",
+                   trigger_once: bool = True):
+    """Append every streamed row to ``archive`` exactly once across stops and restarts."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _committed_batches(spark, archive, name):
+            return
+        archive.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
+
+    return _run(stream, checkpoint, handle, trigger_once)
+
+
+def dedupe_stream(stream: DataFrame, key: str, out: FileTable, checkpoint: str, *, name: str = "dedupe",
+                  trigger_once: bool = True):
+    """Pass each ``key`` on once, however late a redelivered copy arrives.
+
+    Delivered keys are remembered in the streaming state store (partitioned by
+    key across the shuffle partitions), so redeliveries are dropped after any
+    number of restarts.
+    """
+    deduped = stream.dropDuplicates([key])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _committed_batches(spark, out, name):
+            return
+        out.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
+
+    return _run(deduped, checkpoint, handle, trigger_once)
+
+
+def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: str, *, name: str = "upsert",
+                  stamp_column: str | None = None, trigger_once: bool = True):
+    """Upsert each micro-batch into ``target`` by ``key``; a change older than one applied is ignored.
+
+    Each batch is reduced to its latest change per key (NULL keys rejected), then
+    kept only where it is newer than the version recorded in the target's
+    ``_applied_changed_at`` / ``_applied_change_id`` columns, then merged.  The
+    merge and the batch id commit together.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _committed_batches(spark, target, name):
+            return
+        current = target.read(spark)
+        latest = merge.latest_per_key(merge.reject_null_keys(batch, key), key, CHANGE_ORDER)
+        versions = current.groupBy(key).agg(F.max(F.struct(VERSION_TS, VERSION_ID)).alias("_rb_v"))
+        newer = latest.join(versions, on=key, how="left").where(
+            F.col("_rb_v").isNull() | F.col(f"_rb_v.{VERSION_TS}").isNull()
+            | (F.struct(F.col("changed_at"), F.col("change_id")) > F.col("_rb_v"))).drop("_rb_v")
+        names = [f.name for f in current.schema.fields]
+        supplied = newer.select(
+            *[F.col(c) for c in newer.columns if c.lower() in {n.lower() for n in names}],
+            F.col("changed_at").alias(VERSION_TS), F.col("change_id").alias(VERSION_ID))
+        aligned = merge.align_columns(supplied, current.schema)
+        merged = merge.upsert_frame(current, aligned, key, stamp_column=stamp_column,
+                                    stamp=F.current_timestamp())
+        target.replace(spark, merged, schema=current.schema, operation="upsert",
+                       extra={"stream_query": name, "stream_batch": batch_id})
+
+    return _run(stream, checkpoint, handle, trigger_once)
+
+
+def with_version_columns(df: DataFrame) -> DataFrame:
+    """A mirror prepared for streamed upserts: empty version columns added."""
+    return df.withColumn(VERSION_TS, F.lit(None).cast("timestamp")).withColumn(VERSION_ID, F.lit(None).cast("long"))
+
+
+def hourly_branch_totals(stream: DataFrame, out_path: str, checkpoint: str, *, lateness: str = "2 hours",
+                         trigger_once: bool = True):
+    """Hourly entry count and amount per branch, with a watermark on posting time.
+
+    Entries later than ``lateness`` behind the newest posting seen are dropped;
+    each hour's row is emitted once, when the watermark passes its end.  Results
+    go to a file sink whose own log makes them exactly-once.
+    """
+    totals = (stream.withWatermark("posted_at", lateness)
+              .groupBy(F.window("posted_at", "1 hour").alias("w"), "branch_id")
+              .agg(F.count(F.lit(1)).alias("n_entries"), F.sum("amount").cast("decimal(24,2)").alias("amount"))
+              .select(F.col("w.start").alias("hour_start"), "branch_id", "n_entries", "amount"))
+    writer = (totals.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out_path))
+    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
+    if trigger_once:
+        query.awaitTermination()
+    return query
+
+
+__all__ = ["archive_stream", "dedupe_stream", "hourly_branch_totals", "read_stream", "upsert_stream",
+           "utc_hour_start", "with_version_columns"]
