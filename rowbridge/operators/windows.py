@@ -27,8 +27,21 @@ from rowbridge.functions.timeutil import MICROS_PER_HOUR, floor_div
 CHUNK = "_rb_chunk"
 
 
+# Chunk of rows whose time is NULL: below every real chunk, as NULLs sort first.
+_NULL_CHUNK = -(2 ** 63)
+
+
 def _chunk(ts_col: str, chunk_micros: int):
-    return floor_div(F.unix_micros(F.col(ts_col)), chunk_micros)
+    return F.coalesce(floor_div(F.unix_micros(F.col(ts_col)), chunk_micros), F.lit(_NULL_CHUNK))
+
+
+def _join_back(rows: DataFrame, summary: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a per-(key, chunk) summary back to the rows on plain equality.
+
+    A plain equi-join hash-partitions its output by (key, chunk), which is what
+    the final window needs, so that window adds no shuffle of its own.
+    """
+    return rows.join(summary, on=[key, CHUNK], how=how)
 
 
 def running_totals(
@@ -47,8 +60,15 @@ def running_totals(
     Rows are ordered by ``time_col`` then ``tie_col``.  The running sum keeps the
     value's exact type widened as Spark's ``sum`` widens it.
     """
+    total_type = df.select(F.sum(value_col)).schema[0].dataType
+    whole = Window.partitionBy(key).orderBy(time_col, tie_col)
+    # Rows without a key form one ordinary group; they are rare and take the plain window.
+    keyless = df.where(F.col(key).isNull()).select(
+        *df.columns, F.row_number().over(whole).cast("long").alias(seq_name),
+        F.sum(value_col).over(whole.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast(total_type).alias(total_name))
+    df = df.where(F.col(key).isNotNull())
     base = df.withColumn(CHUNK, _chunk(time_col, chunk_micros))
-    total_type = base.select(F.sum(value_col)).schema[0].dataType
     totals = base.groupBy(key, CHUNK).agg(F.count(F.lit(1)).alias("_rb_n"), F.sum(value_col).alias("_rb_s"))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -56,14 +76,14 @@ def running_totals(
         F.coalesce(F.sum("_rb_n").over(before), F.lit(0)).alias("_rb_n0"),
         F.coalesce(F.sum("_rb_s").over(before), F.lit(0)).cast(total_type).alias("_rb_s0"),
     )
-    joined = base.join(offsets, on=[key, CHUNK], how="inner")
+    joined = _join_back(base, offsets, key, "inner")
     local = Window.partitionBy(key, CHUNK).orderBy(time_col, tie_col)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(
         *df.columns,
         (F.row_number().over(local) + F.col("_rb_n0")).cast("long").alias(seq_name),
         (F.sum(value_col).over(running) + F.col("_rb_s0")).cast(total_type).alias(total_name),
-    )
+    ).unionByName(keyless)
 
 
 def next_in_key(
@@ -76,16 +96,19 @@ def next_in_key(
     chunk_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Add ``next_name``: ``time_col`` of the following row of the same key (NULL for the last)."""
+    whole = Window.partitionBy(key).orderBy(time_col, tie_col)
+    keyless = df.where(F.col(key).isNull()).select(*df.columns, F.lead(time_col).over(whole).alias(next_name))
+    df = df.where(F.col(key).isNotNull())
     base = df.withColumn(CHUNK, _chunk(time_col, chunk_micros))
     firsts = base.groupBy(key, CHUNK).agg(F.min(F.struct(time_col, tie_col)).alias("_rb_first"))
     after = Window.partitionBy(key).orderBy(CHUNK)
     nxt = firsts.select(key, CHUNK, F.lead("_rb_first").over(after)[time_col].alias("_rb_next_chunk"))
-    joined = base.join(nxt, on=[key, CHUNK], how="inner")
+    joined = _join_back(base, nxt, key, "inner")
     local = Window.partitionBy(key, CHUNK).orderBy(time_col, tie_col)
     return joined.select(
         *df.columns,
         F.coalesce(F.lead(time_col).over(local), F.col("_rb_next_chunk")).alias(next_name),
-    )
+    ).unionByName(keyless)
 
 
 def asof_join(
@@ -107,6 +130,11 @@ def asof_join(
     match.  Left rows are never dropped or repeated.
     """
     order = [right_time, *right_order]
+    value_types = {f.name: f.dataType for f in right.schema.fields}
+    # Left rows without a key match nothing; they pass through with NULL values.
+    keyless = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(value_types[c]).alias(c) for c in right_values])
+    left = left.where(F.col(key).isNotNull())
     best = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in right_values if c not in order])
     rights = (right.where(F.col(key).isNotNull())
               .select(key, F.col(right_time).alias("_rb_t"), best.alias("_rb_best"),
@@ -131,7 +159,7 @@ def asof_join(
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = (summary.select(key, CHUNK, "_rb_kind", F.max("_rb_best").over(earlier).alias("_rb_carry"))
              .where(F.col("_rb_kind") == 1).drop("_rb_kind"))
-    joined = events.join(carry, on=[key, CHUNK], how="left")
+    joined = _join_back(events, carry, key, "left")
     so_far = (Window.partitionBy(key, CHUNK).orderBy("_rb_t", "_rb_kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = F.greatest(F.max("_rb_best").over(so_far), F.col("_rb_carry"))
@@ -139,4 +167,4 @@ def asof_join(
     return matched.select(
         *[F.col(f"_rb_left.{c}").alias(c) for c in left.columns],
         *[F.col(f"_rb_found.{c}").alias(c) for c in right_values],
-    )
+    ).unionByName(keyless)

@@ -59,6 +59,10 @@ def _events(spark):
         rows.append((i, 1, base + dt.timedelta(minutes=7 * (i // 2)), (i % 13) - 6))
     for i in range(300, 310):
         rows.append((i, 2, base + dt.timedelta(hours=i - 300), 1))
+    # Odd rows: a missing key and a missing time.
+    rows.append((400, None, base, 5))
+    rows.append((401, None, base + dt.timedelta(hours=1), 6))
+    rows.append((402, 2, None, 7))
     return spark.createDataFrame(rows, "id long, k long, t timestamp, v long")
 
 
@@ -83,7 +87,8 @@ def test_asof_join_equals_brute_force(spark):
     rs = right.collect()
     want = []
     for r in left.collect():
-        cands = [c for c in rs if c.k == r.k and c.ct <= r.t]
+        cands = [c for c in rs if r.k is not None and c.k == r.k and c.ct is not None and r.t is not None
+                 and c.ct <= r.t]
         best = max(cands, key=lambda c: (c.ct, c.cid)) if cands else None
         want.append((r.id, best.cid if best else None, best.cv if best else None))
     assert sorted(map(tuple, got.select("id", "cid", "cv").collect())) == sorted(want)
