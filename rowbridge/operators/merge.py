@@ -54,13 +54,15 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     keys = [key] if isinstance(key, str) else list(key)
     keys = [resolve(df.columns, k) for k in keys]
     order = [resolve(df.columns, c) for c in order_by]
-    payload = [c for c in df.columns if c not in keys]
+    order = list(dict.fromkeys(c for c in order if c not in keys))
+    payload = [c for c in df.columns if c not in keys and c not in order]
     ranked = F.struct(
         *[F.col(c).alias(f"_rb_o{i}") for i, c in enumerate(order)],
         *[F.col(c) for c in payload],
     )
     best = df.groupBy(*keys).agg(F.max(ranked).alias("_rb_best"))
-    return best.select(*keys, *[F.col(f"_rb_best.{c}").alias(c) for c in payload]).select(df.columns)
+    picked = [F.col(f"_rb_best._rb_o{i}").alias(c) for i, c in enumerate(order)]
+    return best.select(*keys, *picked, *[F.col(f"_rb_best.{c}").alias(c) for c in payload]).select(df.columns)
 
 
 def classify(latest: DataFrame, target: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
