@@ -84,7 +84,10 @@ def write_table(
     materialize_input: bool = False,
     extra_commit: dict | None = None,
 ) -> WriteResult:
-    """Load ``df`` into the writer's target; raises on failure after filling the result.
+    """Load ``df`` into the writer's target and report what was written.
+
+    On failure the exception is re-raised with the run's ``WriteResult``
+    (``succeeded`` false, counts known so far) attached as ``write_result``.
 
     ``stamp``/``stamp_column`` set a load-time column on rows an upsert touches.
     ``materialize_input`` saves the input to the shared checkpoint folder first,
@@ -107,6 +110,8 @@ def write_table(
     except Exception as exc:
         result.succeeded = False
         result.error = f"{type(exc).__name__}: {exc}"
+        # The failed run's report travels with the error, counts taken so far included.
+        exc.write_result = result
         raise
 
 

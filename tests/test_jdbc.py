@@ -106,3 +106,19 @@ def test_merge_statements_per_database():
     (merge_sql,) = jdbc.merge_statements("oracle", "T", "S", "id", ["id", "v"])
     assert merge_sql.startswith('MERGE INTO T t USING S s ON (t."id" = s."id")')
     assert jdbc.merge_statements("sqlserver", "T", "S", "id", ["id"])[0].endswith(";")
+
+
+def test_failed_staged_upsert_leaves_target_and_no_staging(spark):
+    url = _url()
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    write_table(spark, target, _w(url, "TGT2", save_mode="append"))
+    # 2.5 cannot become a bigint key without changing value, so the run must stop before merging.
+    bad = spark.createDataFrame([(Decimal("1.0"), "x"), (Decimal("2.5"), "y")], "id decimal(10,1), name string")
+    w = _w(url, "TGT2", save_mode="update", update_unique_key="id")
+    with pytest.raises(Exception) as info:
+        write_table(spark, bad, w)
+    assert info.value.write_result.succeeded is False
+    assert _rows(read_target(spark, w)) == [(1, "a"), (2, "b")]
+    with jdbc.connect(spark, w) as conn:
+        rs = conn.getMetaData().getTables(None, None, "%STG%", None)
+        assert not rs.next()

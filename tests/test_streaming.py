@@ -3,6 +3,8 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.streaming import archive_stream, dedupe_stream, read_stream
 
@@ -31,3 +33,32 @@ def test_archive_and_dedupe_survive_restarts(spark, data_root, tmp_path):
     got = dedupe.read(spark)
     assert got.count() == rows.select("change_id").distinct().count()
     assert got.select("change_id").distinct().count() == got.count()
+
+
+def test_streamed_upsert_never_lets_an_older_change_win(spark, tmp_path):
+    import datetime as dt
+
+    from rowbridge.streaming import upsert_stream, with_version_columns
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    schema = "account_id long, holder_name string, changed_at timestamp, change_id long"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = FileTable(str(tmp_path / "mirror"))
+    mirror = spark.createDataFrame([(1, "old", "keep"), (2, "two", None)], "account_id long, holder_name string, note string")
+    target.replace(spark, with_version_columns(mirror.withColumn("last_update", F.current_timestamp())))
+    batches = [
+        [(1, "newest", t0 + dt.timedelta(hours=5), 10), (3, "three", t0, 11), (None, "no key", t0, 12)],
+        [(1, "late", t0 + dt.timedelta(hours=1), 13), (2, None, t0 + dt.timedelta(hours=2), 14)],
+    ]
+    for i, rows in enumerate(batches):
+        out = tmp_path / f"b{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(out))
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                shutil.copy(out / f, landing / f"changes{i}.parquet")
+        for _ in range(2):
+            stream = read_stream(spark, str(landing), spark.createDataFrame([], schema).schema)
+            upsert_stream(stream, target, "account_id", str(tmp_path / "ck"), stamp_column="last_update")
+    got = {r.account_id: (r.holder_name, r.note) for r in target.read(spark).collect()}
+    assert got == {1: ("newest", "keep"), 2: (None, None), 3: ("three", None)}
