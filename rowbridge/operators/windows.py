@@ -94,8 +94,14 @@ def next_in_key(
     *,
     next_name: str = "next_time",
     chunk_micros: int = MICROS_PER_HOUR,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Add ``next_name``: ``time_col`` of the following row of the same key (NULL for the last)."""
+    """Add ``next_name``: ``time_col`` of the following row of the same key (NULL for the last).
+
+    With ``drop_copies``, rows repeating the previous row's (``time_col``, ``tie_col``)
+    are dropped first; copies sort next to each other, so this needs no shuffle of
+    its own.
+    """
     whole = Window.partitionBy(key).orderBy(time_col, tie_col)
     keyless = df.where(F.col(key).isNull()).select(*df.columns, F.lead(time_col).over(whole).alias(next_name))
     df = df.where(F.col(key).isNotNull())
@@ -105,6 +111,12 @@ def next_in_key(
     nxt = firsts.select(key, CHUNK, F.lead("_rb_first").over(after)[time_col].alias("_rb_next_chunk"))
     joined = _join_back(base, nxt, key, "inner")
     local = Window.partitionBy(key, CHUNK).orderBy(time_col, tie_col)
+    if drop_copies:
+        same = (F.lag(tie_col).over(local).eqNullSafe(F.col(tie_col))
+                & F.lag(time_col).over(local).eqNullSafe(F.col(time_col)))
+        joined = (joined.withColumn("_rb_copy", F.coalesce(same, F.lit(False)))
+                  .where(~F.col("_rb_copy")).drop("_rb_copy"))
+        keyless = keyless.dropDuplicates([tie_col, time_col])
     return joined.select(
         *df.columns,
         F.coalesce(F.lead(time_col).over(local), F.col("_rb_next_chunk")).alias(next_name),

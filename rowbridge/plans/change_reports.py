@@ -112,9 +112,10 @@ SELECT in_source, in_target, in_feed, COUNT(*) AS n_keys FROM k GROUP BY 1, 2, 3
 
 def quarantine_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change with the first rule it breaks (``reason``), or NULL when good."""
-    changes = distinct_changes(spark, data_dir)
+    changes = load(spark, data_dir, "account_updates")
     known = load(spark, data_dir, "accounts").select("account_id", F.lit(True).alias("_rb_known"))
-    joined = changes.join(known, on="account_id", how="left")
+    # Copies share account_id, so removing them after the join reuses its partitioning.
+    joined = changes.join(known, on="account_id", how="left").dropDuplicates(["account_id", "change_id"])
     status = F.col("status")
     reason = (F.when(F.col("account_id").isNull(), "null_key")
               .when(F.col("_rb_known").isNull(), "unknown_account")
@@ -160,10 +161,10 @@ FROM (SELECT DISTINCT * FROM account_updates)
 
 def normalize_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's normalised account_no and whether it equals the source's key."""
-    changes = distinct_changes(spark, data_dir).select("change_id", "account_id", "account_no")
+    changes = load(spark, data_dir, "account_updates").select("change_id", "account_id", "account_no")
     source = load(spark, data_dir, "accounts").select(
         "account_id", normalize_key(F.col("account_no")).alias("_rb_src_no"))
-    joined = changes.join(source, on="account_id", how="left")
+    joined = changes.join(source, on="account_id", how="left").dropDuplicates(["account_id", "change_id"])
     norm = normalize_key(F.col("account_no"))
     matches = F.when(F.col("_rb_src_no").isNull(), F.lit(None).cast("boolean")).otherwise(norm == F.col("_rb_src_no"))
     return joined.select("change_id", "account_id", norm.alias("account_no_norm"), matches.alias("matches_source"))
@@ -182,9 +183,10 @@ FROM c LEFT JOIN accounts a ON a.account_id = c.account_id
 
 def scd2_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type-2 history: one version per distinct change, valid until the account's next change."""
-    versions = distinct_changes(spark, data_dir).where(F.col("account_id").isNotNull()).select(
+    # Redelivered copies share change_id and changed_at, so they are dropped inside the window.
+    versions = load(spark, data_dir, "account_updates").where(F.col("account_id").isNotNull()).select(
         "change_id", "account_id", "holder_name", "balance", "status", "changed_at")
-    nxt = next_in_key(versions, "account_id", "changed_at", "change_id", next_name="valid_to")
+    nxt = next_in_key(versions, "account_id", "changed_at", "change_id", next_name="valid_to", drop_copies=True)
     return nxt.select("change_id", "account_id", "holder_name", "balance", "status",
                       F.col("changed_at").alias("valid_from"), "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
@@ -221,7 +223,8 @@ SELECT account_id, change_id, holder_name, balance, status, changed_at FROM (
 def ledger_asof_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger entry with the account status in force when it was posted (as-of join)."""
     ledger = load(spark, data_dir, "ledger_entries").select("entry_id", "account_id", "posted_at")
-    changes = distinct_changes(spark, data_dir).select("account_id", "changed_at", "change_id", "status")
+    # Copies do not change which change is latest, so none are removed first.
+    changes = load(spark, data_dir, "account_updates").select("account_id", "changed_at", "change_id", "status")
     joined = asof_join(ledger, changes, "account_id", "posted_at", "changed_at", ["change_id"],
                        ["change_id", "status"])
     return joined.select("entry_id", "account_id", "change_id", F.col("status").alias("status_asof"))
