@@ -7,9 +7,9 @@ An upsert by key is composed from four steps, each usable on its own:
   before the shuffle and a hot key never lands whole in one task.
 * ``classify``        tells, per kept key, how many target rows it will update
   (0 means it will be inserted).
-* ``upsert_frame``    the target after the upsert: a full outer join on the key
-  that replaces the supplied columns of every matching target row (NULLs
-  included), keeps the other columns, and adds unmatched input rows.
+* ``upsert_frame``    the target after the upsert: a left join on the key that
+  replaces the supplied columns of every matching target row (NULLs included)
+  and keeps the other columns, plus an anti join that adds unmatched input rows.
 * ``align_columns``   matches input columns to a target schema by name, ignoring
   case and order, and rejects unknown columns.
 
@@ -181,8 +181,12 @@ def upsert_frame(
         *[F.col(c).alias(f"_rb_s_{resolve(target.columns, c)}") for c in latest.columns if c != lkey],
         F.lit(True).alias("_rb_s"),
     )
-    tgt = target.withColumn("_rb_t", F.lit(True))
-    joined = tgt.join(src, on=tkey, how="full_outer")
+    stamp_name = (resolve(target.columns, stamp_column)
+                  if stamp_column is not None and stamp is not None else None)
+    # Target rows stream through a left join; only the input's single row per key
+    # is buffered, so a key repeated across much of the target stays cheap, and
+    # adaptive execution can split such a key's partition.
+    updated = target.join(src, on=tkey, how="left")
     touched = F.col("_rb_s").isNotNull()
     out = []
     for f in target.schema.fields:
@@ -191,14 +195,30 @@ def upsert_frame(
             out.append(F.col(tkey))
         elif c in supplied:
             out.append(F.when(touched, F.col(f"_rb_s_{c}")).otherwise(F.col(c)).cast(f.dataType).alias(c))
-        elif stamp_column is not None and c == resolve(target.columns, stamp_column) and stamp is not None:
+        elif c == stamp_name:
             out.append(F.when(touched, stamp).otherwise(F.col(c)).cast(f.dataType).alias(c))
         else:
             out.append(F.col(c))
     if with_flags:
-        out.append((touched & F.col("_rb_t").isNotNull()).alias(MATCHED))
-        out.append((touched & F.col("_rb_t").isNull()).alias(INSERTED))
-    return joined.select(out)
+        out += [touched.alias(MATCHED), F.lit(False).alias(INSERTED)]
+    # New keys: input rows whose key the target lacks (target keys are
+    # de-duplicated map-side first, so the anti join is one row per key on both sides).
+    target_keys = target.select(tkey).distinct()
+    fresh = src.join(target_keys, on=tkey, how="left_anti")
+    ins = []
+    for f in target.schema.fields:
+        c = f.name
+        if c == tkey:
+            ins.append(F.col(tkey).cast(f.dataType).alias(c))
+        elif c in supplied:
+            ins.append(F.col(f"_rb_s_{c}").cast(f.dataType).alias(c))
+        elif c == stamp_name:
+            ins.append(stamp.cast(f.dataType).alias(c))
+        else:
+            ins.append(F.lit(None).cast(f.dataType).alias(c))
+    if with_flags:
+        ins += [F.lit(False).alias(MATCHED), F.lit(True).alias(INSERTED)]
+    return updated.select(out).unionByName(fresh.select(ins))
 
 
 def upsert_counts(flagged: DataFrame) -> list[Column]:

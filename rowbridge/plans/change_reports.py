@@ -243,20 +243,29 @@ FROM ledger_entries l LEFT JOIN m ON m.entry_id = l.entry_id AND m.rn = 1
 
 
 def reconcile_source_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key compared between source accounts and mirror rows: missing, extra, changed or equal."""
+    """Each key compared between source accounts and mirror rows: missing, extra, changed or equal.
+
+    Mirror rows stream through a left join against the source (one row per key),
+    and source keys the mirror lacks come from an anti join against the mirror's
+    de-duplicated keys, so a key the mirror repeats many times is never buffered.
+    """
     source = load(spark, data_dir, "accounts").select(
         "account_id", F.rtrim("account_no").alias("s_no"), F.col("holder_name").alias("s_name"),
         F.col("balance").alias("s_bal"), F.col("status").alias("s_status"), F.lit(True).alias("_rb_s"))
     target = load(spark, data_dir, "mirror_accounts").select(
         "account_id", F.rtrim("account_no").alias("t_no"), F.col("holder_name").alias("t_name"),
-        F.col("balance").alias("t_bal"), F.col("status").alias("t_status"), "note", F.lit(True).alias("_rb_t"))
-    joined = source.join(target, on="account_id", how="full_outer")
+        F.col("balance").alias("t_bal"), F.col("status").alias("t_status"), "note")
+    joined = target.join(source, on="account_id", how="left")
     same = (F.col("s_no").eqNullSafe(F.col("t_no")) & F.col("s_name").eqNullSafe(F.col("t_name"))
             & F.col("s_bal").eqNullSafe(F.col("t_bal")) & F.col("s_status").eqNullSafe(F.col("t_status")))
-    diff = (F.when(F.col("_rb_t").isNull(), "missing_in_target")
-            .when(F.col("_rb_s").isNull(), "extra_in_target")
+    diff = (F.when(F.col("_rb_s").isNull(), "extra_in_target")
             .when(same, "equal").otherwise("changed"))
-    return joined.select("account_id", diff.alias("diff"), F.col("note").alias("mirror_note"))
+    present = joined.select("account_id", diff.alias("diff"), F.col("note").alias("mirror_note"))
+    missing = (source.select("account_id")
+               .join(target.select("account_id").distinct(), on="account_id", how="left_anti")
+               .select("account_id", F.lit("missing_in_target").alias("diff"),
+                       F.lit(None).cast("string").alias("mirror_note")))
+    return present.unionByName(missing)
 
 
 RECONCILE_SOURCE_TARGET_ROWS_SQL = """

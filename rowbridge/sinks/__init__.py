@@ -184,6 +184,10 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
         result.rows_in = result.rows_written = int(obs.get.get("rows") or 0)
     elif mode == "update":
         latest, counted, kept_obs = _upsert_input(df, w, target_schema, result)
+        # The merge reads the kept rows twice (updates and inserts); materialise
+        # them once in the shared folder, which also fixes the input counts.
+        shared_dir(spark)
+        latest = latest.checkpoint(eager=True)
         merged = merge.upsert_frame(table.read(spark), latest, w.update_unique_key,
                                     stamp_column=stamp_column, stamp=stamp, with_flags=True)
         flags = Observation("upsert_flags")
