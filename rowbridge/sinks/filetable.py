@@ -100,10 +100,27 @@ class FileTable:
             raise CommitConflict(f"table {self.path} changed during the write (version {version})")
         return version
 
+    @staticmethod
+    def _carry(before: dict | None, extra: dict | None) -> dict:
+        """Commit metadata: ``extra`` plus the last committed batch of every stream writing here."""
+        out = dict(extra or {})
+        streams = dict((before or {}).get("streams", {}))
+        if "stream_query" in out:
+            streams[out["stream_query"]] = out["stream_batch"]
+        if streams:
+            out["streams"] = streams
+        return out
+
+    def last_stream_batch(self, spark: SparkSession, query: str) -> int:
+        """The last micro-batch of stream ``query`` committed to this table (-1 if none)."""
+        entry = self.current(spark)
+        return -1 if entry is None else int(entry.get("streams", {}).get(query, -1))
+
     def replace(self, spark: SparkSession, df: DataFrame, *, schema: T.StructType | None = None,
                 operation: str = "overwrite", extra: dict | None = None) -> int:
         """Make ``df`` the table's whole content, in one commit."""
         before = self.current(spark)
+        extra = self._carry(before, extra)
         folder = self.write_folder(df)
         return self.commit(spark, [folder], schema or df.schema,
                            expected_version=None if before is None else before["version"],
@@ -113,6 +130,7 @@ class FileTable:
                extra: dict | None = None) -> int:
         """Add ``df``'s rows to the table (creating it when absent), in one commit."""
         before = self.current(spark)
+        extra = self._carry(before, extra)
         folder = self.write_folder(df)
         folders = ([] if before is None else list(before["folders"])) + [folder]
         schema = df.schema if before is None else T.StructType.fromJson(json.loads(before["schema"]))

@@ -27,7 +27,9 @@ def jdbc_read_options(r: ReaderSpec) -> dict[str, str]:
     """
     opts = connection_options(r)
     opts["fetchsize"] = str(r.fetch_size)
-    if r.partition_column:
+    if r.partition_column and r.split_points:
+        opts["dbtable"] = r.db_table if not r.query else f"({r.query}) q"
+    elif r.partition_column:
         source = r.db_table if not r.query else f"({r.query}) q"
         opts["dbtable"] = source
         opts["partitionColumn"] = r.partition_column
@@ -92,10 +94,33 @@ def _compatible(declared: T.DataType, stored: T.DataType) -> bool:
     return declared == stored
 
 
+def split_predicates(column: str, points: list[str]) -> list[str]:
+    """WHERE clauses covering every row once: below the first point (and NULLs),
+    between consecutive points, and from the last point up."""
+    if not points:
+        return ["1 = 1"]
+    preds = [f"{column} < {points[0]} OR {column} IS NULL"]
+    preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(points, points[1:])]
+    preds.append(f"{column} >= {points[-1]}")
+    return preds
+
+
 def read_source(spark: SparkSession, r: ReaderSpec) -> DataFrame:
-    """One reader spec as a lazy DataFrame, cached when the spec asks for it."""
+    """One reader spec as a lazy DataFrame, cached when the spec asks for it.
+
+    With ``split_points`` a JDBC read runs one task per range between the points
+    instead of Spark's equal-width stride, so skewed key ranges stay balanced.
+    """
     if r.path:
         df = read_files(spark, r.path, r.format, r.schema)
+    elif r.split_points and r.partition_column:
+        opts = jdbc_read_options(r)
+        table = opts.pop("dbtable")
+        for k in ("partitionColumn", "lowerBound", "upperBound", "numPartitions"):
+            opts.pop(k, None)
+        url = opts.pop("url")
+        df = spark.read.options(**opts).jdbc(url, table,
+                                             predicates=split_predicates(r.partition_column, r.split_points))
     else:
         df = spark.read.format("jdbc").options(**jdbc_read_options(r)).load()
     if r.cache:

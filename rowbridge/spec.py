@@ -127,6 +127,9 @@ class ReaderSpec:
     path: str | None = None
     format: str = "parquet"
     schema: str | None = None
+    # Ascending values of ``partitionColumn`` at which to split a parallel read,
+    # for example estimated quantiles; ranges then hold similar row counts.
+    split_points: list[str] = field(default_factory=list)
 
     @classmethod
     def from_dict(cls, d: dict) -> "ReaderSpec":
@@ -160,6 +163,7 @@ class ReaderSpec:
             path=_text(d.get("path")),
             format=_text(d.get("format")) or "parquet",
             schema=_text(d.get("schema")),
+            split_points=[str(p) for p in (d.get("splitPoints") or [])],
         )
 
 

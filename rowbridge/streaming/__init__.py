@@ -33,8 +33,9 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
-def _committed_batches(spark: SparkSession, table: FileTable, query_id: str) -> set[int]:
-    return {e["stream_batch"] for e in table.history(spark) if e.get("stream_query") == query_id}
+def _already_committed(spark: SparkSession, table: FileTable, query_id: str, batch_id: int) -> bool:
+    """Micro-batches commit in order, so a replayed batch is one at or below the last committed."""
+    return batch_id <= table.last_stream_batch(spark, query_id)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, trigger_once: bool = True):
@@ -50,7 +51,7 @@ def archive_stream(stream: DataFrame, archive: FileTable, checkpoint: str, *, na
     """Append every streamed row to ``archive`` exactly once across stops and restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed_batches(spark, archive, name):
+        if _already_committed(spark, archive, name, batch_id):
             return
         archive.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
 
@@ -58,18 +59,23 @@ def archive_stream(stream: DataFrame, archive: FileTable, checkpoint: str, *, na
 
 
 def dedupe_stream(stream: DataFrame, key: str, out: FileTable, checkpoint: str, *, name: str = "dedupe",
-                  trigger_once: bool = True):
+                  trigger_once: bool = True, event_time: str | None = None, max_delay: str | None = None):
     """Pass each ``key`` on once, however late a redelivered copy arrives.
 
     Delivered keys are remembered in the streaming state store (partitioned by
-    key across the shuffle partitions), so redeliveries are dropped after any
-    number of restarts.
+    key across the shuffle partitions, best kept in the RocksDB provider at
+    scale), so redeliveries are dropped after any number of restarts.  When
+    copies are known to arrive within ``max_delay`` of ``event_time``, state is
+    bounded instead: keys are forgotten once the watermark passes them.
     """
-    deduped = stream.dropDuplicates([key])
+    if event_time and max_delay:
+        deduped = stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark([key])
+    else:
+        deduped = stream.dropDuplicates([key])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed_batches(spark, out, name):
+        if _already_committed(spark, out, name, batch_id):
             return
         out.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
 
@@ -87,7 +93,7 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed_batches(spark, target, name):
+        if _already_committed(spark, target, name, batch_id):
             return
         current = target.read(spark)
         latest = merge.latest_per_key(merge.reject_null_keys(batch, key), key, CHANGE_ORDER)

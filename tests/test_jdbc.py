@@ -122,3 +122,16 @@ def test_failed_staged_upsert_leaves_target_and_no_staging(spark):
     with jdbc.connect(spark, w) as conn:
         rs = conn.getMetaData().getTables(None, None, "%STG%", None)
         assert not rs.next()
+
+
+def test_read_split_at_given_points(spark):
+    url = _url()
+    ids = [-5, 0, 1, 2, 3, 4, 1000, None]
+    write_table(spark, spark.createDataFrame([(i,) for i in ids], "id bigint"), _w(url, "SP", save_mode="append"))
+    r = ReaderSpec.from_dict({"url": url, "user": "app", "password": "app", "dbTable": "SP",
+                              "partitionColumn": '"id"', "splitPoints": [1, 3]})
+    df = read_source(spark, r)
+    assert df.rdd.getNumPartitions() == 3
+    per_part = sorted((p, n) for p, n in df.groupBy(F.spark_partition_id()).count().collect())
+    assert [n for _, n in per_part] == [3, 2, 3]
+    assert sorted((x[0] is None, x[0]) for x in df.collect()) == sorted((i is None, i) for i in ids)
