@@ -102,8 +102,11 @@ class FileTable:
 
     @staticmethod
     def _carry(before: dict | None, extra: dict | None) -> dict:
-        """Commit metadata: ``extra`` plus the last committed batch of every stream writing here."""
+        """Commit metadata: ``extra`` plus what later writers must not lose, the
+        incremental high-water mark and the last committed batch of every stream."""
         out = dict(extra or {})
+        if before is not None and "mark" in before and "mark" not in out:
+            out["mark"] = before["mark"]
         streams = dict((before or {}).get("streams", {}))
         if "stream_query" in out:
             streams[out["stream_query"]] = out["stream_batch"]
