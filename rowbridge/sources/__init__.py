@@ -65,15 +65,19 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
                *, strict: bool = True) -> DataFrame:
     """Read a folder (or file) of extract files, optionally with a declared schema.
 
-    With ``strict`` a declared schema must agree with the files' own column types;
-    a contradiction raises ``SchemaMismatch`` instead of silently casting.  The
-    check reads file footers only.
+    With ``strict`` a declared schema must agree with every file's own column
+    types; a contradiction raises ``SchemaMismatch`` instead of silently casting.
+    The check merges the footers of all files (a distributed job that reads no
+    data pages).
     """
     if schema is None:
         return spark.read.format(fmt).load(path)
     declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     if strict and fmt == "parquet":
-        stored = spark.read.format(fmt).load(path).schema
+        try:
+            stored = spark.read.option("mergeSchema", "true").format(fmt).load(path).schema
+        except Exception as exc:
+            raise SchemaMismatch(f"extract files disagree on column types: {exc}") from exc
         by_name = {f.name.lower(): f.dataType for f in stored.fields}
         wrong = [
             f"{f.name}: declared {f.dataType.simpleString()}, stored {by_name[f.name.lower()].simpleString()}"

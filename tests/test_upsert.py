@@ -170,3 +170,20 @@ def test_view_name_repeated_later_wins(spark, tmp_path):
 
     register_sources(spark, [ReaderSpec(path=a, name="v_same"), ReaderSpec(path=b, name="v_same")])
     assert spark.sql("SELECT COUNT(*) FROM v_same").first()[0] == 5
+
+
+def test_declared_schema_must_match_every_file(spark, tmp_path):
+    from rowbridge.sources import SchemaMismatch, read_files
+
+    folder = tmp_path / "extract"
+    spark.createDataFrame([(1, "a")], "id bigint, v string").write.parquet(str(folder / "part=1"))
+    assert read_files(spark, str(folder / "part=1"), "parquet", "id bigint, v string").count() == 1
+    with pytest.raises(SchemaMismatch):
+        read_files(spark, str(folder / "part=1"), "parquet", "id bigint, v decimal(10,2)")
+    # A second file stores v as a number: the folder contradicts the declared string column.
+    spark.createDataFrame([(2, 5)], "id bigint, v bigint").write.parquet(str(folder / "part=2"))
+    for f in (folder / "part=2").iterdir():
+        if f.suffix == ".parquet":
+            (folder / "part=1" / ("other-" + f.name)).write_bytes(f.read_bytes())
+    with pytest.raises(SchemaMismatch):
+        read_files(spark, str(folder / "part=1"), "parquet", "id bigint, v string")
