@@ -144,14 +144,26 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: FileTable,
     return target.current(spark)["version"]
 
 
+def latest_cutoff(source: DataFrame, column: str) -> str:
+    """A cutoff just after every value of ``column`` in ``source`` (UTC, ISO text)."""
+    top = source.agg(F.max(F.unix_micros(column)).alias("m")).first().m
+    micros = (top if top is not None else 0) + 1
+    stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return stamp.isoformat()
+
+
 def incremental_ledger_sync(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                            cutoffs: tuple[str, ...] = ("2025-10-01T00:00:00+00:00", "2026-01-01T00:00:00+00:00",
-                                                        "2100-01-01T00:00:00+00:00"),
+                            cutoffs: tuple[str | None, ...] = ("2025-10-01T00:00:00+00:00",
+                                                               "2026-01-01T00:00:00+00:00", None),
                             start_mark: str = "2025-07-01T00:00:00+00:00") -> DataFrame:
-    """Load ledger entries recorded after the committed mark, run by run, and read the copy back."""
+    """Load ledger entries recorded after the committed mark, run by run, and read the copy back.
+
+    A cutoff of None means "now": just after the latest ``recorded_at`` present.
+    """
     target = FileTable(f"{work_dir or run_dir(spark, 'incremental')}/ledger_copy")
     source = spark.read.parquet(table_path(data_dir, "ledger_entries"))
     for cutoff in cutoffs:
+        cutoff = cutoff or latest_cutoff(source, "recorded_at")
         incremental_load(spark, source, target, "recorded_at", start_mark, cutoff)
     return target.read(spark)
 

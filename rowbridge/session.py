@@ -87,10 +87,3 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     if not renamed:
         fs.delete(tmp, False)
     return renamed
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (staging output)."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)

@@ -62,3 +62,22 @@ def test_streamed_upsert_never_lets_an_older_change_win(spark, tmp_path):
             upsert_stream(stream, target, "account_id", str(tmp_path / "ck"), stamp_column="last_update")
     got = {r.account_id: (r.holder_name, r.note) for r in target.read(spark).collect()}
     assert got == {1: ("newest", "keep"), 2: (None, None), 3: ("three", None)}
+
+
+def test_hourly_totals_equal_batch_totals_for_closed_hours(spark, data_root, tmp_path):
+    from rowbridge.streaming import hourly_branch_totals
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    ledger = spark.read.parquet(os.path.join(data_dir, "ledger_entries.parquet"))
+    stream = read_stream(spark, data_dir, ledger.schema, pattern="ledger_entries.parquet")
+    out = str(tmp_path / "hourly")
+    hourly_branch_totals(stream, out, str(tmp_path / "ck"), lateness="2 hours")
+    got = {(r.hour_start, r.branch_id): (r.n_entries, r.amount) for r in spark.read.parquet(out).collect()}
+    # One micro-batch holds every row, so none is late; hours ending at or before
+    # the watermark (latest posting minus the lateness) are emitted, exactly.
+    watermark = ledger.agg(F.max("posted_at")).first()[0].timestamp() - 2 * 3600
+    batch = (ledger.groupBy(F.window("posted_at", "1 hour").alias("w"), "branch_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(24,2)").alias("a"))
+             .collect())
+    want = {(r.w.start, r.branch_id): (r.n, r.a) for r in batch if r.w.end.timestamp() <= watermark}
+    assert got == want
