@@ -9,7 +9,7 @@ map-side, so a hot account never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowbridge.functions.text import normalize_key
@@ -355,3 +355,36 @@ SELECT 'account_updates', account_id, COUNT(*),
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM account_updates u2 WHERE u2.account_id = u.account_id))
 FROM account_updates u WHERE account_id IS NOT NULL GROUP BY account_id HAVING COUNT(*) > 1
 """
+
+
+def change_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction batch: rows, redelivered copies, rows without a key, distinct keys,
+    and rows committed before the latest change of any earlier batch (late arrivals).
+
+    Batch summaries are one row per batch, so the running maximum over earlier
+    batches is a window over that small table, joined back to the rows.
+    """
+    changes = load(spark, data_dir, "account_updates")
+    per_batch = changes.groupBy("batch_no").agg(F.max("changed_at").alias("_rb_max"))
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_batch.select("batch_no", F.max("_rb_max").over(earlier).alias("_rb_prior_max"))
+    marked = changes.join(prior, on="batch_no", how="left")
+    late = F.col("_rb_prior_max").isNotNull() & (F.col("changed_at") < F.col("_rb_prior_max"))
+    return marked.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) - F.countDistinct("change_id")).alias("n_copies"),
+        F.sum(F.col("account_id").isNull().cast("long")).alias("n_null_keys"),
+        F.countDistinct("account_id").alias("n_keys"),
+        F.sum(late.cast("long")).alias("n_late"),
+    )
+
+
+CHANGE_BATCH_QUALITY_SQL = """
+WITH b AS (SELECT batch_no, MAX(changed_at) AS m FROM account_updates GROUP BY batch_no),
+p AS (SELECT batch_no, MAX(m) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM b)
+SELECT u.batch_no, COUNT(*) AS n_rows, COUNT(*) - COUNT(DISTINCT change_id) AS n_copies,
+       SUM(CASE WHEN account_id IS NULL THEN 1 ELSE 0 END) AS n_null_keys,
+       COUNT(DISTINCT account_id) AS n_keys,
+       SUM(CASE WHEN p.pm IS NOT NULL AND u.changed_at < p.pm THEN 1 ELSE 0 END) AS n_late
+FROM account_updates u JOIN p ON p.batch_no = u.batch_no GROUP BY u.batch_no
+"""

@@ -39,6 +39,7 @@ CASES = [
     (cr.reconcile_bucket_checksums, cr.RECONCILE_BUCKET_CHECKSUMS_SQL),
     (cr.reconcile_ledger_balances, cr.RECONCILE_LEDGER_BALANCES_SQL),
     (cr.duplicate_key_report, cr.DUPLICATE_KEY_REPORT_SQL),
+    (cr.change_batch_quality, cr.CHANGE_BATCH_QUALITY_SQL),
     (rr.job_run_summary, rr.JOB_RUN_SUMMARY_SQL),
     (rr.failed_jobs_to_restart, rr.FAILED_JOBS_TO_RESTART_SQL),
     (rr.run_duration_outliers, rr.RUN_DURATION_OUTLIERS_SQL),

@@ -140,3 +140,28 @@ def test_spark_expressions_on_built_rows(spark):
     rows = [(json.dumps(GOOD),), ("[1, 2]",), ("",), (None,)]
     df = spark.createDataFrame(rows, "t string").select(specjson.spec_problems(F.col("t")).alias("p"))
     assert [r.p for r in df.collect()] == [[], ["unparseable"], ["unparseable"], ["unparseable"]]
+
+
+def test_shared_targets_agree_with_python(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    latest = {}
+    for r in spark.read.parquet(os.path.join(data_dir, "job_specs.parquet")).collect():
+        if r.job_id not in latest or (r.version, r.spec_id) > latest[r.job_id][:2]:
+            latest[r.job_id] = (r.version, r.spec_id, r.spec_json)
+    writers = {}
+    for job, (_, _, text) in latest.items():
+        try:
+            doc = json.loads(text) if text is not None else None
+        except ValueError:
+            continue
+        w = doc.get("writeJdbcConfig") if isinstance(doc, dict) else None
+        if not isinstance(w, dict) or w.get("dbTable") is None or str(w["dbTable"]).strip() == "":
+            continue
+        mode = w.get("saveMode")
+        mode = "append" if mode is None or str(mode).strip() == "" else str(mode).strip().lower()
+        writers.setdefault(str(w["dbTable"]).strip().upper(), {})[job] = mode
+    want = {t: (len(jobs), sorted(set(jobs.values())), "overwrite" in jobs.values())
+            for t, jobs in writers.items() if len(jobs) > 1}
+    got = {r.target_table: (r.n_jobs, list(r.save_modes), r.has_overwrite)
+           for r in spec_reports.shared_target_tables(spark, data_dir).collect()}
+    assert got == want and got
