@@ -209,22 +209,16 @@ def _write_jdbc(spark, df, w, result) -> None:
     opts = jdbc.write_options(w)
     exists = jdbc.table_exists(spark, w)
     if mode == "update" and exists:
-        target = jdbc.read_table(spark, w)
-        latest, counted, kept_obs = _upsert_input(df, w, target.schema, result)
-        # Counts are taken before the merge, while the target still shows its old keys.
+        target_schema = jdbc.read_table(spark, w).schema
+        latest, counted, kept_obs = _upsert_input(df, w, target_schema, result)
+        # Staged once in the shared folder: the staging write reads it and the input counts settle.
         shared_dir(spark)
         latest = latest.checkpoint(eager=True)
-        classified = merge.classify(latest, target.select(merge.resolve(target.columns, w.update_unique_key)),
-                                    w.update_unique_key)
-        row = classified.agg(
-            F.sum((F.col("target_rows") > 0).cast("long")).alias("upd"),
-            F.sum((F.col("target_rows") == 0).cast("long")).alias("ins"),
-            F.sum("target_rows").alias("trows"),
-        ).first()
         _finish_counts(result, counted, kept_obs)
-        jdbc.staged_upsert(spark, latest, w, merge.resolve(target.columns, w.update_unique_key))
-        result.keys_updated, result.keys_inserted = int(row.upd or 0), int(row.ins or 0)
-        result.target_rows_updated = int(row.trows or 0)
+        counts = jdbc.staged_upsert(spark, latest, w, merge.resolve(target_schema.names, w.update_unique_key))
+        result.keys_inserted = counts["keys_inserted"]
+        result.keys_updated = result.keys_kept - result.keys_inserted
+        result.target_rows_updated = counts["target_rows_updated"]
         result.rows_written = result.target_rows_updated + result.keys_inserted
         return
     if mode == "errorifexists" and exists:

@@ -158,7 +158,7 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
     sets = ", ".join(f"{q(c)} = {src(c)}" for c in values)
     cols = ", ".join(q(c) for c in columns)
     vals = ", ".join(src(c) for c in columns)
-    on = f"(t.{q(key)} = s.{q(key)})"
+    on = f"(t.{q(key)} = {src(key)})"
     matched = f" WHEN MATCHED THEN UPDATE SET {sets}" if values else ""
     stmt = (f"MERGE INTO {target} t USING {staging} s ON {on}{matched}"
             f" WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
@@ -167,12 +167,36 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
     return [stmt]
 
 
-def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: str) -> None:
+def count_statements(token: str, target: str, staging: str, key: str,
+                     casts: dict[str, str] | None = None) -> tuple[str, str]:
+    """Queries counting target rows the staged keys will update, and staged keys to insert."""
+    k = quote(token, key)
+    staged_key = (casts or {}).get(key, f"s.{k}")
+    matched = f"SELECT 1 FROM {staging} s WHERE {staged_key} = t.{k}"
+    updated = f"SELECT COUNT(*) FROM {target} t WHERE EXISTS ({matched})"
+    inserted = (f"SELECT COUNT(*) FROM {staging} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{k} = {staged_key})")
+    return updated, inserted
+
+
+def _scalar(conn, sql: str) -> int:
+    stmt = conn.createStatement()
+    try:
+        rs = stmt.executeQuery(sql)
+        rs.next()
+        return int(rs.getLong(1))
+    finally:
+        stmt.close()
+
+
+def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: str) -> dict[str, int]:
     """Apply ``latest`` (one row per key, target column names) to a JDBC target.
 
-    The staging table is written by Spark's tasks in parallel, then merged in one
-    transaction on the driver's connection, and dropped whether or not the merge
-    succeeded.
+    The staging table is written by Spark's tasks in parallel, then counted and
+    merged in one transaction on the driver's connection, and dropped whether or
+    not the merge succeeded.  The counts are taken by the database against the
+    staging table, so no key column of the target ever travels to Spark.
+    Returns ``target_rows_updated`` and ``keys_inserted``.
     """
     token = database_of(w.url)
     staging = f"{w.db_table}_STG_{uuid.uuid4().hex[:8].upper()}"
@@ -181,7 +205,7 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
     stage_opts.pop("truncate", None)
     stage_opts.pop("createTableOptions", None)
     with connect(spark, w) as conn:
-        created = False
+        # The staging name is unique to this run, so whatever exists under it is ours to drop.
         try:
             if token != "derby":
                 # Same column types as the target, so no value changes on the way.
@@ -189,9 +213,7 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                 stmt = conn.createStatement()
                 stmt.executeUpdate(f"CREATE TABLE {staging} AS SELECT {cols} FROM {w.db_table} WHERE 1 = 0")
                 stmt.close()
-                created = True
             latest.write.format("jdbc").options(**stage_opts).mode("append").save()
-            created = True
             casts = {}
             if token == "derby":
                 # Spark stages Derby strings as CLOB; cast them to the target's character types.
@@ -200,24 +222,27 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                         casts[name] = f'CAST(s."{name}" AS {tname}({size}))'
             conn.setAutoCommit(False)
             try:
+                updated_sql, inserted_sql = count_statements(token, w.db_table, staging, key, casts)
+                counts = {"target_rows_updated": _scalar(conn, updated_sql),
+                          "keys_inserted": _scalar(conn, inserted_sql)}
                 stmt = conn.createStatement()
                 for sql in merge_statements(token, w.db_table, staging, key, list(latest.columns), casts):
                     stmt.executeUpdate(sql)
                 stmt.close()
                 conn.commit()
+                return counts
             except Exception:
                 conn.rollback()
                 raise
             finally:
                 conn.setAutoCommit(True)
         finally:
-            if created:
-                stmt = conn.createStatement()
-                try:
-                    stmt.executeUpdate(f"DROP TABLE {staging}")
-                except Exception:
-                    pass
-                stmt.close()
+            stmt = conn.createStatement()
+            try:
+                stmt.executeUpdate(f"DROP TABLE {staging}")
+            except Exception:
+                pass
+            stmt.close()
 
 
 def target_key_type(schema: T.StructType, key: str) -> T.DataType:

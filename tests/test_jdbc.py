@@ -135,3 +135,14 @@ def test_read_split_at_given_points(spark):
     per_part = sorted((p, n) for p, n in df.groupBy(F.spark_partition_id()).count().collect())
     assert [n for _, n in per_part] == [3, 2, 3]
     assert sorted((x[0] is None, x[0]) for x in df.collect()) == sorted((i is None, i) for i in ids)
+
+
+def test_staged_upsert_on_a_text_key(spark):
+    url = _url()
+    w0 = _w(url, "TXT", save_mode="append", create_table_column_types="code VARCHAR(20)")
+    write_table(spark, spark.createDataFrame([("A1", 1), ("B2", 2)], "code string, v int"), w0)
+    changes = spark.createDataFrame([("B2", 20), ("C3", 30), (" B2", 40)], "code string, v int")
+    w = _w(url, "TXT", save_mode="update", update_unique_key="code")
+    result = write_table(spark, changes, w)
+    assert _rows(read_target(spark, w)) == [(" B2", 40), ("A1", 1), ("B2", 20), ("C3", 30)]
+    assert (result.keys_updated, result.keys_inserted, result.target_rows_updated) == (1, 2, 1)
