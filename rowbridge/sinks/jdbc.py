@@ -120,15 +120,21 @@ def quote(token: str, name: str) -> str:
     return f'"{name}"'
 
 
-def _column_types(conn, table: str) -> dict[str, tuple[str, int]]:
-    """Target column name -> (type name, size), from the database's metadata."""
+def _column_types(conn, table: str) -> dict[str, str]:
+    """Target column name -> its declared SQL type (with length, precision and scale)."""
     schema, _, name = table.rpartition(".")
     meta = conn.getMetaData()
     out = {}
     for tname in {name, name.upper(), name.lower()}:
         rs = meta.getColumns(None, (schema or None) and schema.upper(), tname, None)
         while rs.next():
-            out[rs.getString("COLUMN_NAME")] = (rs.getString("TYPE_NAME"), rs.getInt("COLUMN_SIZE"))
+            kind = rs.getString("TYPE_NAME").upper()
+            size, digits = rs.getInt("COLUMN_SIZE"), rs.getInt("DECIMAL_DIGITS")
+            if kind in ("CHAR", "VARCHAR"):
+                kind = f"{kind}({size})"
+            elif kind in ("DECIMAL", "NUMERIC"):
+                kind = f"{kind}({size},{digits})"
+            out[rs.getString("COLUMN_NAME")] = kind
         rs.close()
         if out:
             break
@@ -216,10 +222,12 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
             latest.write.format("jdbc").options(**stage_opts).mode("append").save()
             casts = {}
             if token == "derby":
-                # Spark stages Derby strings as CLOB; cast them to the target's character types.
-                for name, (tname, size) in _column_types(conn, w.db_table).items():
-                    if name in latest.columns and tname.upper() in ("VARCHAR", "CHAR"):
-                        casts[name] = f'CAST(s."{name}" AS {tname}({size}))'
+                # Spark stages Derby strings as CLOB and may widen small integers; Derby's
+                # MERGE mis-assigns values whose type differs from the target column's,
+                # so every staged value is cast to the target's declared type.
+                for name, kind in _column_types(conn, w.db_table).items():
+                    if name in latest.columns and kind not in ("CLOB", "BLOB", "LONG VARCHAR"):
+                        casts[name] = f'CAST(s."{name}" AS {kind})'
             conn.setAutoCommit(False)
             try:
                 updated_sql, inserted_sql = count_statements(token, w.db_table, staging, key, casts)

@@ -146,3 +146,17 @@ def test_staged_upsert_on_a_text_key(spark):
     result = write_table(spark, changes, w)
     assert _rows(read_target(spark, w)) == [(" B2", 40), ("A1", 1), ("B2", 20), ("C3", 30)]
     assert (result.keys_updated, result.keys_inserted, result.target_rows_updated) == (1, 2, 1)
+
+
+def test_staged_upsert_keeps_values_when_types_differ(spark):
+    url = _url()
+    rows = [(i, i % 5, f"n{i}") for i in range(50)]
+    write_table(spark, spark.createDataFrame(rows, "id bigint, status tinyint, name string"),
+                _w(url, "TY", save_mode="append"))
+    changes = spark.createDataFrame([(i, (i + 1) % 5, f"m{i}") for i in range(0, 60, 2)],
+                                    "id bigint, status tinyint, name string")
+    w = _w(url, "TY", save_mode="update", update_unique_key="id")
+    write_table(spark, changes, w)
+    want = {i: ((i + 1) % 5, f"m{i}") if i % 2 == 0 else (i % 5, f"n{i}") for i in range(50)}
+    want.update({i: ((i + 1) % 5, f"m{i}") for i in range(50, 60, 2)})
+    assert {r.id: (r.status, r.name) for r in read_target(spark, w).collect()} == want
