@@ -165,3 +165,74 @@ def test_shared_targets_agree_with_python(spark, data_root):
     got = {r.target_table: (r.n_jobs, list(r.save_modes), r.has_overwrite)
            for r in spec_reports.shared_target_tables(spark, data_dir).collect()}
     assert got == want and got
+
+
+def _docs(spark, data_dir):
+    out = []
+    for r in spark.read.parquet(os.path.join(data_dir, "job_specs.parquet")).collect():
+        try:
+            doc = json.loads(r.spec_json) if r.spec_json is not None else None
+        except ValueError:
+            doc = None
+        out.append((r, doc if isinstance(doc, dict) else None))
+    return out
+
+
+def _table(v):
+    return None if v is None or str(v).strip() == "" else str(v).strip().upper()
+
+
+def test_lineage_usage_and_partial_runs_agree_with_python(spark, data_root):
+    from collections import Counter, defaultdict
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    docs = _docs(spark, data_dir)
+    latest = {}
+    for r, doc in docs:
+        if r.job_id not in latest or (r.version, r.spec_id) > latest[r.job_id][0]:
+            latest[r.job_id] = ((r.version, r.spec_id), doc)
+    edges = defaultdict(set)
+    for job, (_, doc) in latest.items():
+        if doc is None:
+            continue
+        w = doc.get("writeJdbcConfig")
+        dst = _table(w.get("dbTable")) if isinstance(w, dict) else None
+        for rd in doc.get("readJdbcConfigs") or []:
+            src = _table(rd.get("dbTable"))
+            if src and dst:
+                edges[(src, dst)].add(job)
+    got = {(r.source_table, r.target_table): r.n_jobs
+           for r in spec_reports.table_lineage_edges(spark, data_dir).collect()}
+    assert got == {k: len(v) for k, v in edges.items()}
+
+    specs, conns = defaultdict(set), Counter()
+    for r, doc in docs:
+        if doc is None:
+            continue
+        for rd in doc.get("readJdbcConfigs") or []:
+            specs[("reader", database_kind(rd.get("url")))].add(r.spec_id)
+            conns[("reader", database_kind(rd.get("url")))] += 1
+        if isinstance(doc.get("writeJdbcConfig"), dict):
+            kind = database_kind(doc["writeJdbcConfig"].get("url"))
+            specs[("writer", kind)].add(r.spec_id)
+            conns[("writer", kind)] += 1
+    got = {(r.role, r.db_kind): (r.n_specs, r.n_connections)
+           for r in spec_reports.spec_database_usage(spark, data_dir).collect()}
+    assert got == {k: (len(v), conns[k]) for k, v in specs.items()}
+
+    by_spec = {r.spec_id: doc for r, doc in docs}
+    want = {}
+    for run in spark.read.parquet(os.path.join(data_dir, "job_runs.parquet")).collect():
+        if run.status.strip().upper() not in ("FAILED", "KILLED") or not (run.rows_written or 0) > 0:
+            continue
+        doc = by_spec.get(run.spec_id)
+        w = doc.get("writeJdbcConfig") if doc else None
+        table = _table(w.get("dbTable")) if isinstance(w, dict) else None
+        mode = None
+        if table is not None:
+            m = w.get("saveMode")
+            mode = "append" if m is None or str(m).strip() == "" else str(m).strip().lower()
+        want[run.run_id] = (run.spec_id, run.rows_written, table, mode)
+    got = {r.run_id: (r.spec_id, r.rows_written, r.target_table, r.save_mode)
+           for r in spec_reports.partial_write_runs(spark, data_dir).collect()}
+    assert got == want and got
