@@ -149,6 +149,18 @@ def _finish_counts(result: WriteResult, counted: Observation, kept_obs: Observat
     result.keys_kept = int(kept_obs.get.get("keys_kept") or 0)
 
 
+def touched_files(target: DataFrame, latest: DataFrame, key: str) -> list[str]:
+    """The target's data files holding at least one key of ``latest``.
+
+    Only the key column and each row's file name are read, and the list that
+    reaches the driver is bounded by the table's file count.
+    """
+    rows = (target.select(key, F.col("_metadata.file_path").alias("_rb_file"))
+            .join(latest.select(F.col(merge.resolve(latest.columns, key)).alias(key)), on=key, how="left_semi")
+            .select("_rb_file").distinct().collect())
+    return sorted(FileTable.relative_file(r[0]) for r in rows)
+
+
 def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> None:
     table = FileTable(w.path, w.format)
     before = table.current(spark)
@@ -184,22 +196,25 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
         result.rows_in = result.rows_written = int(obs.get.get("rows") or 0)
     elif mode == "update":
         latest, counted, kept_obs = _upsert_input(df, w, target_schema, result)
-        # The merge reads the kept rows twice (updates and inserts); materialise
-        # them once in the shared folder, which also fixes the input counts.
+        # The merge reads the kept rows more than once; materialise them once in
+        # the shared folder, which also fixes the input counts.
         shared_dir(spark)
         latest = latest.checkpoint(eager=True)
-        merged = merge.upsert_frame(table.read(spark), latest, w.update_unique_key,
+        key = merge.resolve(target_schema.names, w.update_unique_key)
+        touched = touched_files(table.read(spark), latest, key)
+        part = table.read_files(spark, touched, target_schema)
+        merged = merge.upsert_frame(part, latest, w.update_unique_key,
                                     stamp_column=stamp_column, stamp=stamp, with_flags=True)
         flags = Observation("upsert_flags")
         merged = merged.observe(flags, *merge.upsert_counts(merged), F.count(F.lit(1)).alias("rows"))
-        table.replace(spark, merged.drop(merge.MATCHED, merge.INSERTED), schema=target_schema,
-                      operation="upsert", extra=extra_commit)
+        table.rewrite(spark, merged.drop(merge.MATCHED, merge.INSERTED), touched, extra=extra_commit)
         _finish_counts(result, counted, kept_obs)
         got = flags.get
         result.target_rows_updated = int(got.get("target_rows_updated") or 0)
         result.keys_inserted = int(got.get("keys_inserted") or 0)
         result.keys_updated = result.keys_kept - result.keys_inserted
         result.rows_written = result.target_rows_updated + result.keys_inserted
+        result.extra["files_rewritten"] = len(touched)
     else:
         raise ValueError(f"unsupported save mode {mode!r}")
 

@@ -8,8 +8,9 @@ its entry is published, by an atomic rename, after Spark has committed all data
 files.  So every write is all-or-nothing: a stopped run leaves an unlisted data
 folder behind and the table as it was, and a rerun simply writes a new one.
 
-Append lists old and new folders; overwrite and upsert list only the new folder;
-readers see the latest published entry.
+Each entry lists its data files.  Append lists old and new files; overwrite
+lists only the new ones; an upsert replaces just the files that hold a matched
+key and keeps the rest.  Readers see the latest published entry.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,10 +73,28 @@ class FileTable:
 
     def _read_entry(self, spark: SparkSession, entry: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        folders = [f"{self.path}/data/{f}" for f in entry["folders"]]
-        if not folders:
+        return self.read_files(spark, self.files(spark, entry), schema)
+
+    def read_files(self, spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of some of the table's data files (paths relative to ``data/``)."""
+        if not files:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).format(self.format).load(folders)
+        return spark.read.schema(schema).format(self.format).load([f"{self.path}/data/{f}" for f in files])
+
+    def _folder_files(self, spark: SparkSession, folder: str) -> list[str]:
+        names = session.list_names(spark, f"{self.path}/data/{folder}")
+        return sorted(f"{folder}/{n}" for n in names if not n.startswith(("_", ".")))
+
+    def files(self, spark: SparkSession, entry: dict) -> list[str]:
+        """Data files of a version, relative to ``data/``."""
+        if "files" in entry:
+            return list(entry["files"])
+        return [f for folder in entry["folders"] for f in self._folder_files(spark, folder)]
+
+    @staticmethod
+    def relative_file(path: str) -> str:
+        """A data file's path as listed in the log, from the path Spark reports for it."""
+        return unquote(path[path.rindex("/data/") + len("/data/"):])
 
     def write_folder(self, df: DataFrame) -> str:
         """Write ``df`` to a new, unlisted data folder and return its id."""
@@ -88,13 +108,14 @@ class FileTable:
         folders: list[str],
         schema: T.StructType,
         *,
+        files: list[str],
         expected_version: int | None,
         operation: str,
         extra: dict | None = None,
     ) -> int:
         """Publish a new version listing ``folders``; it must follow ``expected_version``."""
         version = 0 if expected_version is None else expected_version + 1
-        entry = {"folders": folders, "schema": schema.json(), "operation": operation}
+        entry = {"folders": folders, "files": files, "schema": schema.json(), "operation": operation}
         entry.update(extra or {})
         if not session.publish_text(spark, f"{self.path}/{LOG}/{version:012d}.json", json.dumps(entry)):
             raise CommitConflict(f"table {self.path} changed during the write (version {version})")
@@ -125,10 +146,25 @@ class FileTable:
         before = self.current(spark)
         extra = self._carry(before, extra)
         folder = self.write_folder(df)
-        return self.commit(spark, [folder], schema or df.schema,
+        return self.commit(spark, [folder], schema or df.schema, files=self._folder_files(spark, folder),
                            expected_version=None if before is None else before["version"],
                            operation=operation, extra=extra)
 
+    def rewrite(self, spark: SparkSession, df: DataFrame, replaced: list[str], *, operation: str = "upsert",
+                extra: dict | None = None) -> int:
+        """Replace the data files ``replaced`` by ``df``'s rows, keeping every other file, in one commit."""
+        before = self.current(spark)
+        if before is None:
+            raise FileNotFoundError(f"table {self.path} does not exist")
+        extra = self._carry(before, extra)
+        folder = self.write_folder(df)
+        gone = set(replaced)
+        kept = [f for f in self.files(spark, before) if f not in gone]
+        folders = sorted({f.split("/", 1)[0] for f in kept} | {folder})
+        return self.commit(spark, folders, T.StructType.fromJson(json.loads(before["schema"])),
+                           files=kept + self._folder_files(spark, folder),
+                           expected_version=before["version"], operation=operation, extra=extra)
+
     def append(self, spark: SparkSession, df: DataFrame, *, operation: str = "append",
                extra: dict | None = None) -> int:
         """Add ``df``'s rows to the table (creating it when absent), in one commit."""
@@ -136,7 +172,8 @@ class FileTable:
         extra = self._carry(before, extra)
         folder = self.write_folder(df)
         folders = ([] if before is None else list(before["folders"])) + [folder]
+        files = ([] if before is None else self.files(spark, before)) + self._folder_files(spark, folder)
         schema = df.schema if before is None else T.StructType.fromJson(json.loads(before["schema"]))
-        return self.commit(spark, folders, schema,
+        return self.commit(spark, folders, schema, files=files,
                            expected_version=None if before is None else before["version"],
                            operation=operation, extra=extra)

@@ -187,3 +187,22 @@ def test_declared_schema_must_match_every_file(spark, tmp_path):
             (folder / "part=1" / ("other-" + f.name)).write_bytes(f.read_bytes())
     with pytest.raises(SchemaMismatch):
         read_files(spark, str(folder / "part=1"), "parquet", "id bigint, v string")
+
+
+def test_upsert_rewrites_only_files_with_matched_keys(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    table = FileTable(path)
+    base = spark.range(0, 400).select(F.col("id"), (F.col("id") * 10).alias("v"))
+    table.replace(spark, base.repartitionByRange(4, "id"))
+    before = table.files(spark, table.current(spark))
+    assert len(before) == 4
+    changes = spark.createDataFrame([(5, -1), (7, -2), (1000, -3)], "id bigint, v bigint")
+    result = write_table(spark, changes, WriterSpec(path=path, save_mode="update", update_unique_key="id"))
+    after = table.files(spark, table.current(spark))
+    assert result.extra["files_rewritten"] == 1
+    assert len(set(before) & set(after)) == 3
+    got = {r.id: r.v for r in table.read(spark).collect()}
+    want = {i: i * 10 for i in range(400)}
+    want.update({5: -1, 7: -2, 1000: -3})
+    assert got == want
+    assert (result.keys_updated, result.keys_inserted, result.target_rows_updated) == (2, 1, 2)
