@@ -88,8 +88,9 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
 
     Each batch is reduced to its latest change per key (NULL keys rejected), then
     kept only where it is newer than the version recorded in the target's
-    ``_applied_changed_at`` / ``_applied_change_id`` columns, then merged.  The
-    merge and the batch id commit together.
+    ``_applied_changed_at`` / ``_applied_change_id`` columns, then merged into
+    the data files holding those keys; other files are kept.  The merge and the
+    batch id commit together.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,19 +98,28 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
             return
         current = target.read(spark)
         latest = merge.latest_per_key(merge.reject_null_keys(batch, key), key, CHANGE_ORDER)
-        versions = current.groupBy(key).agg(F.max(F.struct(VERSION_TS, VERSION_ID)).alias("_rb_v"))
-        newer = latest.join(versions, on=key, how="left").where(
-            F.col("_rb_v").isNull() | F.col(f"_rb_v.{VERSION_TS}").isNull()
-            | (F.struct(F.col("changed_at"), F.col("change_id")) > F.col("_rb_v"))).drop("_rb_v")
-        names = [f.name for f in current.schema.fields]
-        supplied = newer.select(
-            *[F.col(c) for c in newer.columns if c.lower() in {n.lower() for n in names}],
-            F.col("changed_at").alias(VERSION_TS), F.col("change_id").alias(VERSION_ID))
-        aligned = merge.align_columns(supplied, current.schema)
-        merged = merge.upsert_frame(current, aligned, key, stamp_column=stamp_column,
-                                    stamp=F.current_timestamp())
-        target.replace(spark, merged, schema=current.schema, operation="upsert",
-                       extra={"stream_query": name, "stream_batch": batch_id})
+        latest = latest.cache()
+        # One pass over the target's key and version columns gives the files to
+        # rewrite and the version already applied for each key of the batch.
+        seen = (current.select(key, VERSION_TS, VERSION_ID, F.col("_metadata.file_path").alias("_rb_file"))
+                .join(latest.select(key), on=key, how="left_semi")).cache()
+        try:
+            touched = sorted(FileTable.relative_file(r[0]) for r in seen.select("_rb_file").distinct().collect())
+            versions = seen.groupBy(key).agg(F.max(F.struct(VERSION_TS, VERSION_ID)).alias("_rb_v"))
+            newer = latest.join(versions, on=key, how="left").where(
+                F.col("_rb_v").isNull() | F.col(f"_rb_v.{VERSION_TS}").isNull()
+                | (F.struct(F.col("changed_at"), F.col("change_id")) > F.col("_rb_v"))).drop("_rb_v")
+            names = {n.lower() for n in current.columns}
+            supplied = newer.select(
+                *[F.col(c) for c in newer.columns if c.lower() in names],
+                F.col("changed_at").alias(VERSION_TS), F.col("change_id").alias(VERSION_ID))
+            aligned = merge.align_columns(supplied, current.schema)
+            part = target.read_files(spark, touched, current.schema)
+            merged = merge.upsert_frame(part, aligned, key, stamp_column=stamp_column, stamp=F.current_timestamp())
+            target.rewrite(spark, merged, touched, extra={"stream_query": name, "stream_batch": batch_id})
+        finally:
+            seen.unpersist()
+            latest.unpersist()
 
     return _run(stream, checkpoint, handle, trigger_once)
 
