@@ -2,7 +2,7 @@
 
 ``run_job(spark, spec)`` is the whole job as one Spark application step:
 
-1. the document has already been validated (``JobSpec.from_dict``);
+1. the spec is validated (every problem reported together) before any source is read;
 2. every reader is bound lazily under its view name;
 3. the SQL step, if any, is evaluated by Spark over those views (its plans are
    printed when ``explain`` is on), and ``LAST_UPDATE`` is stamped when asked;
@@ -72,6 +72,7 @@ def run_job(spark: SparkSession, spec: JobSpec, *, at: dt.datetime | Column | No
     repeatable runs.  ``stamp_column`` names a target column set on every row an
     upsert touches.
     """
+    spec.validate()
     frames = register_sources(spark, spec.readers)
     try:
         result_df = apply_transform(spark, frames, spec.transform, at)

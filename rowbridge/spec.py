@@ -238,6 +238,23 @@ class WriterSpec:
         )
 
 
+def _document(obj, names: dict[str, str]) -> dict:
+    out = {}
+    for attr, key in names.items():
+        value = getattr(obj, attr)
+        if value is not None and value != []:
+            out[key] = value
+    return out
+
+
+_READER_KEYS = {"url": "url", "user": "user", "password": "password", "db_table": "dbTable", "query": "query",
+                "name": "name", "partition_column": "partitionColumn", "lower_bound": "lowerBound",
+                "upper_bound": "upperBound", "keytab": "keytab", "principal": "principal", "path": "path"}
+_WRITER_KEYS = {"url": "url", "user": "user", "password": "password", "db_table": "dbTable",
+                "save_mode": "saveMode", "update_unique_key": "updateUniqueKey", "keytab": "keytab",
+                "principal": "principal", "path": "path"}
+
+
 @dataclass
 class JobSpec:
     readers: list[ReaderSpec]
@@ -261,6 +278,20 @@ class JobSpec:
             job_type=_text(doc.get("jobType")),
         )
 
+    def to_document(self) -> dict:
+        """The fields the validation rules look at, in document form."""
+        doc = {"readJdbcConfigs": [_document(r, _READER_KEYS) for r in self.readers],
+               "writeJdbcConfig": _document(self.writer, _WRITER_KEYS)}
+        if self.transform is not None:
+            doc["dataEtlConfig"] = {"sql": self.transform.sql}
+        return doc
+
+    def validate(self, *, allow_embedded: bool = True) -> None:
+        """Apply the document rules to a spec built in code; raises ``SpecError``."""
+        problems = validate_document(self.to_document(), allow_embedded=allow_embedded)
+        if problems:
+            raise SpecError(problems)
+
     @classmethod
     def from_json(cls, text: str, *, allow_embedded: bool = True) -> "JobSpec":
         try:

@@ -236,3 +236,18 @@ def test_lineage_usage_and_partial_runs_agree_with_python(spark, data_root):
     got = {r.run_id: (r.spec_id, r.rows_written, r.target_table, r.save_mode)
            for r in spec_reports.partial_write_runs(spark, data_dir).collect()}
     assert got == want and got
+
+
+def test_specs_built_in_code_are_validated(spark):
+    from rowbridge import ReaderSpec, WriterSpec, run_job
+    from rowbridge.spec import JobSpec as Spec
+
+    spec = Spec(readers=[ReaderSpec(path="/nowhere.parquet", name="x")],
+                writer=WriterSpec(path="/nowhere-target", save_mode="update"))
+    try:
+        run_job(spark, spec)
+        raise AssertionError("expected a validation error")
+    except SpecError as exc:
+        assert exc.problems == ["writer.key_empty"]
+    spec.writer.save_mode = "merge"
+    assert validate_document(spec.to_document(), allow_embedded=True) == ["writer.mode_not_supported"]
