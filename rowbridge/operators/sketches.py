@@ -61,11 +61,13 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     those few candidates are then counted exactly.
     """
     support = max(min_share / 2.0, 1e-4)
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, est_rows bigint, share double")
     candidates = df.select(key).stat.freqItems([key], support).first()[0]
     candidates = [c for c in candidates if c is not None]
-    counted = (df.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("est_rows")))
-    return (counted.where(F.col("est_rows") >= F.lit(min_share * total))
-            .select(key, "est_rows", (F.col("est_rows") / F.lit(float(total))).alias("share")))
+    # One pass counts every candidate and, in the NULL group, all other rows, so
+    # the total comes from the same scan.
+    bucket = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
+    counted = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = F.sum("est_rows").over(Window.partitionBy())
+    return (counted.withColumn("_rb_total", total)
+            .where(F.col(key).isNotNull() & (F.col("est_rows") >= F.lit(min_share) * F.col("_rb_total")))
+            .select(key, "est_rows", (F.col("est_rows") / F.col("_rb_total")).alias("share")))

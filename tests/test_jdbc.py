@@ -160,3 +160,17 @@ def test_staged_upsert_keeps_values_when_types_differ(spark):
     want = {i: ((i + 1) % 5, f"m{i}") if i % 2 == 0 else (i % 5, f"n{i}") for i in range(50)}
     want.update({i: ((i + 1) % 5, f"m{i}") for i in range(50, 60, 2)})
     assert {r.id: (r.status, r.name) for r in read_target(spark, w).collect()} == want
+
+
+def test_overwrite_of_the_table_being_read(spark):
+    from rowbridge import JobSpec, TransformSpec, run_job
+
+    url = _url()
+    write_table(spark, spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "id bigint, v int"),
+                _w(url, "SELF", save_mode="append"))
+    spec = JobSpec(readers=[ReaderSpec(url=url, user="app", password="app", db_table="SELF", name="self_t")],
+                   transform=TransformSpec(sql="SELECT id, v * 2 AS v FROM self_t WHERE id > 1", explain=False),
+                   writer=_w(url, "SELF", save_mode="overwrite"))
+    # Overwrite drops the table before writing, so the input must be read in full first.
+    run_job(spark, spec)
+    assert _rows(read_target(spark, spec.writer)) == [(2, 40), (3, 60)]
