@@ -43,11 +43,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

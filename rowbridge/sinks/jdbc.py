@@ -251,9 +251,3 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
             except Exception:
                 pass
             stmt.close()
-
-
-def target_key_type(schema: T.StructType, key: str) -> T.DataType:
-    from rowbridge.operators.merge import resolve
-
-    return schema[resolve(schema.names, key)].dataType
