@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 # Relative rank accuracy of quantile summaries (rank error at most n / accuracy).
 QUANTILE_ACCURACY = 100_000
+# Register width of distinct-count sketches (2^14 registers, about 0.8% error).
+HLL_LG_K = 14
+
+
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K):
+    """An aggregate estimating the distinct non-NULL values of ``column``.
+
+    A mergeable HyperLogLog sketch: each task keeps 2^lg_k registers, so the
+    estimate costs the same for a hot group as for a small one, and small
+    counts are exact.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median",

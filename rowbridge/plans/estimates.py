@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowbridge.operators.sketches import QUANTILE_ACCURACY, heavy_hitters
+from rowbridge.operators.sketches import QUANTILE_ACCURACY, distinct_estimate, heavy_hitters
 from rowbridge.sources.tables import load
 
-# Register width of the distinct-count sketch (2^14 registers, about 0.8% error).
-HLL_LG_K = 14
 SPLIT_QUANTILES = [i / 8 for i in range(1, 8)]
 
 
@@ -18,8 +16,7 @@ def approx_distinct_accounts_per_batch(spark: SparkSession, data_dir: str) -> Da
     changes = load(spark, data_dir, "account_updates")
     return changes.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", HLL_LG_K)), F.lit(0))
-        .cast("long").alias("approx_accounts"),
+        distinct_estimate("account_id").alias("approx_accounts"),
     )
 
 

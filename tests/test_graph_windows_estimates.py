@@ -119,3 +119,18 @@ def test_estimates_within_bounds(spark, data_root):
         for q, v in ((0.5, r.p50), (0.99, r.p99)):
             lo, hi = vals.index(v), len(vals) - 1 - vals[::-1].index(v)
             assert lo - 0.01 * len(vals) - 1 <= q * len(vals) <= hi + 0.01 * len(vals) + 1
+
+
+def test_distinct_estimate_within_five_percent_for_large_groups(spark):
+    from rowbridge.operators.sketches import distinct_estimate
+
+    sizes = {0: 50, 1: 1_000, 2: 30_000, 3: 200_000}
+    frames = [spark.range(n).select(F.lit(g).alias("g"), (F.col("id") * 7919 + g).alias("k")) for g, n in sizes.items()]
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f)
+    # Repeat every row so copies must not count twice.
+    df = df.unionByName(df)
+    for r in df.groupBy("g").agg(distinct_estimate("k").alias("e")).collect():
+        n = sizes[r.g]
+        assert (r.e == n) if n <= 100 else abs(r.e - n) <= 0.05 * n
