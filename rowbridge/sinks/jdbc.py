@@ -158,7 +158,7 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
         cols = ", ".join(q(c) for c in columns)
         return [
             f"UPDATE {target} t JOIN {staging} s ON t.{q(key)} = s.{q(key)} SET {sets}",
-            f"INSERT INTO {target} ({cols}) SELECT {', '.join('s.' + q(c) for c in columns)} "
+            f"INSERT INTO {target} ({cols}) SELECT DISTINCT {', '.join('s.' + q(c) for c in columns)} "
             f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{q(key)} = s.{q(key)})",
         ]
     sets = ", ".join(f"{q(c)} = {src(c)}" for c in values)
@@ -185,6 +185,25 @@ def count_statements(token: str, target: str, staging: str, key: str,
     return updated, inserted
 
 
+def retry_copy_statements(token: str, staging: str, key: str) -> list[str]:
+    """Statements removing rows a retried staging task wrote twice (same key, same values).
+
+    Spark's JDBC writer commits per task, so a task retried after an executor was
+    lost can stage its rows again.  Databases with a physical row id keep one row
+    per key; MySQL keeps them and de-duplicates in the merge instead.  Derby has
+    no row id, so a copy there makes the merge fail and roll back.
+    """
+    k = quote(token, key)
+    if token == "postgresql":
+        return [f"DELETE FROM {staging} a USING {staging} b WHERE a.{k} = b.{k} AND a.ctid > b.ctid"]
+    if token in ("oracle", "dm"):
+        return [f"DELETE FROM {staging} a WHERE a.ROWID > (SELECT MIN(b.ROWID) FROM {staging} b WHERE b.{k} = a.{k})"]
+    if token == "sqlserver":
+        return [f"WITH d AS (SELECT ROW_NUMBER() OVER (PARTITION BY {k} ORDER BY (SELECT 0)) AS rn FROM {staging}) "
+                f"DELETE FROM d WHERE rn > 1;"]
+    return []
+
+
 def _scalar(conn, sql: str) -> int:
     stmt = conn.createStatement()
     try:
@@ -230,6 +249,13 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                         casts[name] = f'CAST(s."{name}" AS {kind})'
             conn.setAutoCommit(False)
             try:
+                cleanup = retry_copy_statements(token, staging, key)
+                k = quote(token, key)
+                if cleanup and _scalar(conn, f"SELECT COUNT(*) - COUNT(DISTINCT {k}) FROM {staging}") > 0:
+                    stmt = conn.createStatement()
+                    for sql in cleanup:
+                        stmt.executeUpdate(sql)
+                    stmt.close()
                 updated_sql, inserted_sql = count_statements(token, w.db_table, staging, key, casts)
                 counts = {"target_rows_updated": _scalar(conn, updated_sql),
                           "keys_inserted": _scalar(conn, inserted_sql)}

@@ -174,3 +174,12 @@ def test_overwrite_of_the_table_being_read(spark):
     # Overwrite drops the table before writing, so the input must be read in full first.
     run_job(spark, spec)
     assert _rows(read_target(spark, spec.writer)) == [(2, 40), (3, 60)]
+
+
+def test_retry_copies_are_removed_per_database():
+    pg = jdbc.retry_copy_statements("postgresql", "S", "id")
+    assert pg == ['DELETE FROM S a USING S b WHERE a."id" = b."id" AND a.ctid > b.ctid']
+    assert "ROWID" in jdbc.retry_copy_statements("oracle", "S", "id")[0]
+    assert jdbc.retry_copy_statements("sqlserver", "S", "id")[0].startswith("WITH d AS")
+    assert jdbc.retry_copy_statements("derby", "S", "id") == []
+    assert "SELECT DISTINCT" in jdbc.merge_statements("mysql", "T", "S", "id", ["id", "v"])[1]
