@@ -327,6 +327,7 @@ def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
     """Every problem of a parsed job document, in a fixed order; empty when valid.
 
     A block with ``path`` reads or writes files and needs no connection fields.
+    A partitioned reader needs both bounds unless it lists ``splitPoints``.
     A user and password may be omitted when both ``keytab`` and ``principal`` are set.
     """
     if not isinstance(doc, dict):
@@ -343,7 +344,7 @@ def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
         problems += _connection_problems(reader, prefix, allow_embedded)
         if is_blank(reader.get("dbTable")) and is_blank(reader.get("query")) and is_blank(reader.get("path")):
             problems.append(f"{prefix}.table_and_query_empty")
-        if not is_blank(reader.get("partitionColumn")) and (
+        if not is_blank(reader.get("partitionColumn")) and not reader.get("splitPoints") and (
             is_blank(reader.get("lowerBound")) or is_blank(reader.get("upperBound"))
         ):
             problems.append(f"{prefix}.bounds_empty")

@@ -251,3 +251,14 @@ def test_specs_built_in_code_are_validated(spark):
         assert exc.problems == ["writer.key_empty"]
     spec.writer.save_mode = "merge"
     assert validate_document(spec.to_document(), allow_embedded=True) == ["writer.mode_not_supported"]
+
+
+def test_split_points_stand_in_for_bounds(spark):
+    reader = dict(GOOD["readJdbcConfigs"][0], partitionColumn="ID")
+    docs = [dict(GOOD, readJdbcConfigs=[dict(reader, splitPoints=[10, 20])]),
+            dict(GOOD, readJdbcConfigs=[dict(reader, splitPoints=[])]),
+            dict(GOOD, readJdbcConfigs=[reader])]
+    want = [validate_document(d) for d in docs]
+    assert want == [[], ["reader[0].bounds_empty"], ["reader[0].bounds_empty"]]
+    df = spark.createDataFrame([(json.dumps(d),) for d in docs], "t string")
+    assert [r.p for r in df.select(specjson.spec_problems(F.col("t")).alias("p")).collect()] == want
