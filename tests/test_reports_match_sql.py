@@ -13,6 +13,7 @@ from rowbridge.plans import change_reports as cr
 from rowbridge.plans import estimates as est
 from rowbridge.plans import ledger_reports as lr
 from rowbridge.plans import run_reports as rr
+from rowbridge.plans import spec_reports as sr
 from rowbridge.plans import sync_jobs as sj
 from rowbridge.streaming import jobs as sjobs
 
@@ -41,6 +42,13 @@ CASES = [
     (cr.duplicate_key_report, cr.DUPLICATE_KEY_REPORT_SQL),
     (cr.change_batch_quality, cr.CHANGE_BATCH_QUALITY_SQL),
     (rr.job_run_summary, rr.JOB_RUN_SUMMARY_SQL),
+    (sr.flatten_job_specs, sr.FLATTEN_JOB_SPECS_SQL),
+    (sr.spec_database_usage, sr.SPEC_DATABASE_USAGE_SQL),
+    (sr.table_lineage_edges, sr.TABLE_LINEAGE_EDGES_SQL),
+    (sr.downstream_impact_closure, sr.DOWNSTREAM_IMPACT_CLOSURE_SQL),
+    (sr.lineage_components, sr.LINEAGE_COMPONENTS_SQL),
+    (sr.partial_write_runs, sr.PARTIAL_WRITE_RUNS_SQL),
+    (sr.shared_target_tables, sr.SHARED_TARGET_TABLES_SQL),
     (rr.failed_jobs_to_restart, rr.FAILED_JOBS_TO_RESTART_SQL),
     (rr.run_duration_outliers, rr.RUN_DURATION_OUTLIERS_SQL),
     (est.hot_key_detection, est.HOT_KEY_DETECTION_SQL),
