@@ -43,6 +43,7 @@ CASES = [
     (cr.change_batch_quality, cr.CHANGE_BATCH_QUALITY_SQL),
     (rr.job_run_summary, rr.JOB_RUN_SUMMARY_SQL),
     (sr.flatten_job_specs, sr.FLATTEN_JOB_SPECS_SQL),
+    (sr.validate_job_specs, sr.VALIDATE_JOB_SPECS_SQL),
     (sr.spec_database_usage, sr.SPEC_DATABASE_USAGE_SQL),
     (sr.table_lineage_edges, sr.TABLE_LINEAGE_EDGES_SQL),
     (sr.downstream_impact_closure, sr.DOWNSTREAM_IMPACT_CLOSURE_SQL),
