@@ -168,7 +168,8 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
     if before is None:
         if mode == "update":
             latest, counted, kept_obs = _upsert_input(df, w, None, result)
-            latest, obs = _counted(latest, "written")
+            shared_dir(spark)
+            latest, obs = _counted(latest.checkpoint(eager=True), "written")
             table.replace(spark, latest, operation="create", extra=extra_commit)
             _finish_counts(result, counted, kept_obs)
             result.keys_inserted, result.keys_updated, result.target_rows_updated = result.keys_kept, 0, 0
@@ -242,7 +243,8 @@ def _write_jdbc(spark, df, w, result) -> None:
         return
     if mode == "update":
         latest, counted, kept_obs = _upsert_input(df, w, None, result)
-        df, spark_mode = latest, "append"
+        shared_dir(spark)
+        df, spark_mode = latest.checkpoint(eager=True), "append"
     else:
         counted = kept_obs = None
         if exists and mode == "append":

@@ -206,3 +206,18 @@ def test_upsert_rewrites_only_files_with_matched_keys(spark, tmp_path):
     want.update({5: -1, 7: -2, 1000: -3})
     assert got == want
     assert (result.keys_updated, result.keys_inserted, result.target_rows_updated) == (2, 1, 2)
+
+
+def test_empty_input_into_missing_targets(spark, tmp_path):
+    import uuid
+
+    empty = spark.createDataFrame([], INPUT)
+    w = WriterSpec(path=str(tmp_path / "absent"), save_mode="update", update_unique_key="id", order_by=["pos"])
+    result = write_table(spark, empty, w)
+    assert (result.rows_in, result.keys_kept, result.rows_written) == (0, 0, 0)
+    assert read_target(spark, w).count() == 0
+    url = f"jdbc:derby:memory:e_{uuid.uuid4().hex[:8]};create=true"
+    wj = WriterSpec(url=url, user="app", password="app", db_table="EMPTY_T", save_mode="update",
+                    update_unique_key="id", order_by=["pos"])
+    result = write_table(spark, empty, wj)
+    assert (result.rows_in, result.keys_kept, result.rows_written) == (0, 0, 0)
