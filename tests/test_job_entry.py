@@ -70,3 +70,24 @@ def test_cached_source_is_read_once(spark, tmp_path):
     assert plan.count("InMemoryTableScan") == 2
     assert pairs.count() == 1
     df.unpersist()
+
+
+def test_run_log_feeds_the_run_reports(spark, tmp_path, capsys):
+    from rowbridge.plans import run_reports
+
+    src = str(tmp_path / "src.parquet")
+    spark.createDataFrame([(1, "a")], "id bigint, v string").write.parquet(src)
+    doc = {"readJdbcConfigs": [{"path": src, "name": "s"}],
+           "writeJdbcConfig": {"path": str(tmp_path / "t"), "saveMode": "ErrorIfExists"}}
+    job = tmp_path / "job.json"
+    job.write_text(json.dumps(doc))
+    log = str(tmp_path / "runs")
+    assert main(["T0000009", str(job), "--run-log", log]) == 0
+    assert main(["T0000009", str(job), "--run-log", log]) == 1
+    runs = FileTable(log).read(spark)
+    assert sorted(r.status for r in runs.collect()) == ["FAILED", "SUCCESS"]
+    # The log has the run-log reports' shape: point them at its folder.
+    folder = tmp_path / "logdir"
+    runs.write.parquet(str(folder / "job_runs.parquet"))
+    restart = run_reports.failed_jobs_to_restart(spark, str(folder)).collect()
+    assert [r.job_id for r in restart] == ["T0000009"]
