@@ -388,3 +388,28 @@ SELECT u.batch_no, COUNT(*) AS n_rows, COUNT(*) - COUNT(DISTINCT change_id) AS n
        SUM(CASE WHEN p.pm IS NOT NULL AND u.changed_at < p.pm THEN 1 ELSE 0 END) AS n_late
 FROM account_updates u JOIN p ON p.batch_no = u.batch_no GROUP BY u.batch_no
 """
+
+
+def mirror_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror rows whose source account changed after the row was last loaded.
+
+    ``lag_seconds`` is how far the load trails the source change, in whole
+    seconds; the report sizes and orders the next refresh.  Mirror rows stream
+    through a join against the source's one row per key.
+    """
+    from rowbridge.functions.timeutil import whole_seconds_between
+
+    mirror = load(spark, data_dir, "mirror_accounts").select("account_id", "last_update")
+    source = load(spark, data_dir, "accounts").select("account_id", F.col("updated_at").alias("source_updated_at"))
+    joined = mirror.join(source, on="account_id", how="inner").where(
+        F.col("source_updated_at") > F.col("last_update"))
+    return joined.select("account_id", "last_update", "source_updated_at",
+                         whole_seconds_between(F.col("last_update"), F.col("source_updated_at")).alias("lag_seconds"))
+
+
+MIRROR_STALENESS_SQL = """
+SELECT m.account_id, m.last_update, a.updated_at AS source_updated_at,
+       CAST(FLOOR((epoch_us(a.updated_at) - epoch_us(m.last_update)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM mirror_accounts m JOIN accounts a ON a.account_id = m.account_id
+WHERE a.updated_at > m.last_update
+"""

@@ -183,3 +183,19 @@ def test_retry_copies_are_removed_per_database():
     assert jdbc.retry_copy_statements("sqlserver", "S", "id")[0].startswith("WITH d AS")
     assert jdbc.retry_copy_statements("derby", "S", "id") == []
     assert "SELECT DISTINCT" in jdbc.merge_statements("mysql", "T", "S", "id", ["id", "v"])[1]
+
+
+def test_staged_upsert_does_not_depend_on_batch_size_or_partitions(spark):
+    results = []
+    for batch, parts in ((1, 1), (7, 3), (1000, 8)):
+        url = _url()
+        write_table(spark, spark.createDataFrame([(i, i) for i in range(40)], "id bigint, v int"),
+                    _w(url, "B", save_mode="append"))
+        changes = spark.createDataFrame([(i, -i, i % 3) for i in range(20, 60)] * 2,
+                                        "id bigint, v int, pos int").repartition(parts)
+        w = _w(url, "B", save_mode="update", update_unique_key="id", order_by=["pos"], batch_size=batch,
+               num_partitions=parts)
+        write_table(spark, changes, w)
+        results.append(_rows(read_target(spark, w)))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == sorted([(i, i) for i in range(20)] + [(i, -i) for i in range(20, 60)])

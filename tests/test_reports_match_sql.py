@@ -41,6 +41,7 @@ CASES = [
     (cr.reconcile_ledger_balances, cr.RECONCILE_LEDGER_BALANCES_SQL),
     (cr.duplicate_key_report, cr.DUPLICATE_KEY_REPORT_SQL),
     (cr.change_batch_quality, cr.CHANGE_BATCH_QUALITY_SQL),
+    (cr.mirror_staleness, cr.MIRROR_STALENESS_SQL),
     (rr.job_run_summary, rr.JOB_RUN_SUMMARY_SQL),
     (sr.flatten_job_specs, sr.FLATTEN_JOB_SPECS_SQL),
     (sr.validate_job_specs, sr.VALIDATE_JOB_SPECS_SQL),
