@@ -220,7 +220,7 @@ HAVING COALESCE(MAX(CASE WHEN l.posted_at >= TIMESTAMPTZ '2026-04-02 00:00:00+00
 
 
 def orphan_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries naming an account or branch that the reference tables lack."""
+    """Entries naming an account or branch that the accounts or branches table lacks."""
     ledger = load(spark, data_dir, "ledger_entries").select("entry_id", "account_id", "branch_id")
     accounts = load(spark, data_dir, "accounts").select("account_id", F.lit(True).alias("_rb_acc"))
     branches = bounded_broadcast(load(spark, data_dir, "branches").select("branch_id", F.lit(True).alias("_rb_br")))

@@ -177,3 +177,17 @@ class FileTable:
         return self.commit(spark, folders, schema, files=files,
                            expected_version=None if before is None else before["version"],
                            operation=operation, extra=extra)
+
+    def compact(self, spark: SparkSession, files: int) -> int:
+        """Rewrite the table into about ``files`` data files, in one commit.
+
+        Streamed appends and upserts leave one small folder per micro-batch; this
+        rewrites the rows (same schema, same high-water mark and stream progress)
+        so later scans open fewer files.
+        """
+        before = self.current(spark)
+        if before is None:
+            raise FileNotFoundError(f"table {self.path} does not exist")
+        schema = T.StructType.fromJson(json.loads(before["schema"]))
+        rows = self._read_entry(spark, before).repartition(max(1, files))
+        return self.replace(spark, rows, schema=schema, operation="compact")

@@ -221,3 +221,16 @@ def test_empty_input_into_missing_targets(spark, tmp_path):
                     update_unique_key="id", order_by=["pos"])
     result = write_table(spark, empty, wj)
     assert (result.rows_in, result.keys_kept, result.rows_written) == (0, 0, 0)
+
+
+def test_compact_keeps_rows_mark_and_stream_progress(spark, tmp_path):
+    table = FileTable(str(tmp_path / "small"))
+    for i in range(5):
+        extra = {"mark": f"2025-0{i + 1}-01T00:00:00+00:00", "stream_query": "q", "stream_batch": i}
+        table.append(spark, spark.createDataFrame([(i, f"r{i}")], "id bigint, v string").coalesce(1), extra=extra)
+    assert len(table.files(spark, table.current(spark))) == 5
+    table.compact(spark, 1)
+    entry = table.current(spark)
+    assert len(table.files(spark, entry)) == 1
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(i, f"r{i}") for i in range(5)]
+    assert entry["mark"] == "2025-05-01T00:00:00+00:00" and table.last_stream_batch(spark, "q") == 4
