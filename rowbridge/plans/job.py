@@ -16,6 +16,7 @@ The result is a ``WriteResult``; a failed job raises after recording its counts.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def _same_table(spec: JobSpec) -> bool:
             return True
         if w.url and r.url == w.url and r.db_table and w.db_table and r.db_table.upper() == w.db_table.upper():
             return True
-        if w.db_table and r.query and w.db_table.upper() in r.query.upper():
+        if w.db_table and r.query and re.search(rf"(?<![\w.]){re.escape(w.db_table)}(?![\w])", r.query, re.I):
             return True
     return False
 
