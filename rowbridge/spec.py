@@ -365,12 +365,3 @@ def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
     if mode == "update" and is_blank(writer.get("updateUniqueKey")):
         problems.append("writer.key_empty")
     return problems
-
-
-def redact(value: Any) -> Any:
-    """A copy of a parsed document with every member named ``password`` masked."""
-    if isinstance(value, dict):
-        return {k: ("***" if k == "password" else redact(v)) for k, v in value.items()}
-    if isinstance(value, list):
-        return [redact(v) for v in value]
-    return value
