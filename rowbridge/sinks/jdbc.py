@@ -142,8 +142,13 @@ def _column_types(conn, table: str) -> dict[str, str]:
 
 
 def merge_statements(token: str, target: str, staging: str, key: str, columns: list[str],
-                     casts: dict[str, str] | None = None) -> list[str]:
-    """Set-based statements applying a deduplicated staging table to the target."""
+                     casts: dict[str, str] | None = None, key_cast: str | None = None) -> list[str]:
+    """Set-based statements applying a deduplicated staging table to the target.
+
+    ``casts`` wrap staged values assigned to target columns; ``key_cast`` wraps
+    the staged key where it is compared (only needed when it cannot be compared
+    as staged, which keeps an index on the staged key usable otherwise).
+    """
     casts = casts or {}
 
     def q(c: str) -> str:
@@ -164,7 +169,7 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
     sets = ", ".join(f"{q(c)} = {src(c)}" for c in values)
     cols = ", ".join(q(c) for c in columns)
     vals = ", ".join(src(c) for c in columns)
-    on = f"(t.{q(key)} = {src(key)})"
+    on = f"(t.{q(key)} = {key_cast or 's.' + q(key)})"
     matched = f" WHEN MATCHED THEN UPDATE SET {sets}" if values else ""
     stmt = (f"MERGE INTO {target} t USING {staging} s ON {on}{matched}"
             f" WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
@@ -174,10 +179,10 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
 
 
 def count_statements(token: str, target: str, staging: str, key: str,
-                     casts: dict[str, str] | None = None) -> tuple[str, str]:
+                     key_cast: str | None = None) -> tuple[str, str]:
     """Queries counting target rows the staged keys will update, and staged keys to insert."""
     k = quote(token, key)
-    staged_key = (casts or {}).get(key, f"s.{k}")
+    staged_key = key_cast or f"s.{k}"
     matched = f"SELECT 1 FROM {staging} s WHERE {staged_key} = t.{k}"
     updated = f"SELECT COUNT(*) FROM {target} t WHERE EXISTS ({matched})"
     inserted = (f"SELECT COUNT(*) FROM {staging} s "
@@ -204,6 +209,20 @@ def retry_copy_statements(token: str, staging: str, key: str) -> list[str]:
     return []
 
 
+def _index_staging_key(conn, token: str, staging: str, key: str, key_cast: str | None) -> None:
+    """Index the staging table's key, so the counts and the merge look keys up
+    instead of scanning.  Skipped where the staged key must be cast to compare
+    (Derby stages strings as CLOB, which cannot be indexed)."""
+    if key_cast is not None:
+        return
+    name = f"{staging.rsplit('.', 1)[-1]}_K"
+    stmt = conn.createStatement()
+    try:
+        stmt.executeUpdate(f"CREATE INDEX {name} ON {staging} ({quote(token, key)})")
+    finally:
+        stmt.close()
+
+
 def _scalar(conn, sql: str) -> int:
     stmt = conn.createStatement()
     try:
@@ -239,14 +258,18 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                 stmt.executeUpdate(f"CREATE TABLE {staging} AS SELECT {cols} FROM {w.db_table} WHERE 1 = 0")
                 stmt.close()
             latest.write.format("jdbc").options(**stage_opts).mode("append").save()
-            casts = {}
+            casts, key_cast = {}, None
             if token == "derby":
                 # Spark stages Derby strings as CLOB and may widen small integers; Derby's
                 # MERGE mis-assigns values whose type differs from the target column's,
-                # so every staged value is cast to the target's declared type.
+                # so every staged value is cast to the target's declared type.  A string
+                # key staged as CLOB is also cast where it is compared.
                 for name, kind in _column_types(conn, w.db_table).items():
                     if name in latest.columns and kind not in ("CLOB", "BLOB", "LONG VARCHAR"):
                         casts[name] = f'CAST(s."{name}" AS {kind})'
+                        if name == key and kind.startswith(("CHAR", "VARCHAR")):
+                            key_cast = casts[name]
+            _index_staging_key(conn, token, staging, key, key_cast)
             conn.setAutoCommit(False)
             try:
                 cleanup = retry_copy_statements(token, staging, key)
@@ -256,11 +279,11 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                     for sql in cleanup:
                         stmt.executeUpdate(sql)
                     stmt.close()
-                updated_sql, inserted_sql = count_statements(token, w.db_table, staging, key, casts)
+                updated_sql, inserted_sql = count_statements(token, w.db_table, staging, key, key_cast)
                 counts = {"target_rows_updated": _scalar(conn, updated_sql),
                           "keys_inserted": _scalar(conn, inserted_sql)}
                 stmt = conn.createStatement()
-                for sql in merge_statements(token, w.db_table, staging, key, list(latest.columns), casts):
+                for sql in merge_statements(token, w.db_table, staging, key, list(latest.columns), casts, key_cast):
                     stmt.executeUpdate(sql)
                 stmt.close()
                 conn.commit()
