@@ -94,8 +94,9 @@ def judge_hosts(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: fl
     seeds = counts.select("host", F.explode(F.create_map(F.lit("trust"), F.col("allowed") / total, F.lit("distrust"), F.col("refused") / total)).alias("kind", "seed")).select("kind", "host", "seed")
     edges = stage(host_edges(pages, counts))
     both = edges.select(F.lit("trust").alias("kind"), "src", "dst").union(edges.select(F.lit("distrust"), "dst", "src"))
-    signed = F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(-F.col("rank"))
-    mass = propagate(both, seeds).groupBy("host").agg(F.sum(signed).alias("mass"))
+    # What a host passes on does not clear it: it stands at least for its own pages.
+    ranks = propagate(both, seeds).union(seeds.select("kind", "host", "seed")).groupBy("kind", "host").agg(F.max("rank").alias("rank"))
+    mass = ranks.groupBy("host").agg(F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(-F.col("rank"))).alias("mass"))
     return counts.join(mass, "host", "left").select("host", (F.coalesce("mass", F.lit(0.0)) > threshold * F.col("pages") / total).alias("blocked"))
 
 
