@@ -64,6 +64,10 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     return mids.select(*groups, ((F.col("_rb_v1") + F.col("_rb_v2")) / 2).alias(name))
 
 
+# Smallest share of rows that heavy_hitters finds.
+MIN_SHARE = 2e-4
+
+
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with exact counts and shares.
 
@@ -72,7 +76,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     returns every key at or above the support plus some false positives; only
     those few candidates are then counted exactly.
     """
-    support = max(min_share / 2.0, 1e-4)
+    if min_share < MIN_SHARE:
+        raise ValueError(f"min_share must be {MIN_SHARE} or more; smaller shares need more counters than a task should keep")
+    support = min_share / 2.0
     candidates = df.select(key).stat.freqItems([key], support).first()[0]
     candidates = [c for c in candidates if c is not None]
     # One pass counts every candidate and, in the NULL group, all other rows, so

@@ -112,10 +112,10 @@ SELECT in_source, in_target, in_feed, COUNT(*) AS n_keys FROM k GROUP BY 1, 2, 3
 
 def quarantine_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change with the first rule it breaks (``reason``), or NULL when good."""
-    changes = load(spark, data_dir, "account_updates")
+    # Removed before the join, copies need no shuffle by account, and Spark can split a hot one.
+    changes = load(spark, data_dir, "account_updates").dropDuplicates(["change_id"])
     known = load(spark, data_dir, "accounts").select("account_id", F.lit(True).alias("_rb_known"))
-    # Copies share account_id, so removing them after the join reuses its partitioning.
-    joined = changes.join(known, on="account_id", how="left").dropDuplicates(["account_id", "change_id"])
+    joined = changes.join(known, on="account_id", how="left")
     status = F.col("status")
     reason = (F.when(F.col("account_id").isNull(), "null_key")
               .when(F.col("_rb_known").isNull(), "unknown_account")
@@ -161,10 +161,10 @@ FROM (SELECT DISTINCT * FROM account_updates)
 
 def normalize_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's normalised account_no and whether it equals the source's key."""
-    changes = load(spark, data_dir, "account_updates").select("change_id", "account_id", "account_no")
+    changes = load(spark, data_dir, "account_updates").select("change_id", "account_id", "account_no").dropDuplicates(["change_id"])
     source = load(spark, data_dir, "accounts").select(
         "account_id", normalize_key(F.col("account_no")).alias("_rb_src_no"))
-    joined = changes.join(source, on="account_id", how="left").dropDuplicates(["account_id", "change_id"])
+    joined = changes.join(source, on="account_id", how="left")
     norm = normalize_key(F.col("account_no"))
     matches = F.when(F.col("_rb_src_no").isNull(), F.lit(None).cast("boolean")).otherwise(norm == F.col("_rb_src_no"))
     return joined.select("change_id", "account_id", norm.alias("account_no_norm"), matches.alias("matches_source"))

@@ -17,7 +17,6 @@ from rowbridge.functions.text import currency_code
 from rowbridge.functions.timeutil import (
     MICROS_PER_DAY, utc_day, utc_instant, utc_micros, utc_month, whole_seconds_between,
 )
-from rowbridge.operators.joins import bounded_broadcast
 from rowbridge.operators.windows import running_totals
 from rowbridge.sources.tables import load
 
@@ -53,7 +52,7 @@ def region_branch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     a real group and not a subtotal.
     """
     ledger = load(spark, data_dir, "ledger_entries").select("branch_id", "amount")
-    branches = bounded_broadcast(load(spark, data_dir, "branches").select("branch_id", "region"))
+    branches = load(spark, data_dir, "branches").select("branch_id", "region")
     joined = ledger.join(branches, on="branch_id", how="left")
     region, branch = F.col("region"), F.col("branch_id")
     rolled = joined.groupingSets([[region, branch], [region], []], region, branch).agg(
@@ -99,7 +98,7 @@ def top_accounts_by_turnover(spark: SparkSession, data_dir: str, k: int = 10) ->
     ledger = load(spark, data_dir, "ledger_entries")
     turnover = ledger.groupBy("account_id").agg(F.sum(F.abs("amount")).cast(MONEY).alias("turnover"))
     accounts = load(spark, data_dir, "accounts").select("account_id", "branch_id")
-    branches = bounded_broadcast(load(spark, data_dir, "branches").select("branch_id", "region"))
+    branches = load(spark, data_dir, "branches").select("branch_id", "region")
     located = accounts.join(branches, on="branch_id", how="inner").select("account_id", "region")
     ranked = turnover.join(located, on="account_id", how="inner")
     w = Window.partitionBy("region").orderBy(F.col("turnover").desc(), F.col("account_id").asc())
@@ -223,7 +222,7 @@ def orphan_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries naming an account or branch that the accounts or branches table lacks."""
     ledger = load(spark, data_dir, "ledger_entries").select("entry_id", "account_id", "branch_id")
     accounts = load(spark, data_dir, "accounts").select("account_id", F.lit(True).alias("_rb_acc"))
-    branches = bounded_broadcast(load(spark, data_dir, "branches").select("branch_id", F.lit(True).alias("_rb_br")))
+    branches = load(spark, data_dir, "branches").select("branch_id", F.lit(True).alias("_rb_br"))
     joined = ledger.join(accounts, on="account_id", how="left").join(branches, on="branch_id", how="left")
     missing_account = F.col("_rb_acc").isNull()
     missing_branch = F.col("branch_id").isNotNull() & F.col("_rb_br").isNull()

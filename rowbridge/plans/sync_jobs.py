@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowbridge.functions.timeutil import utc_micros
+from rowbridge.functions.timeutil import utc_instant, utc_micros
+from rowbridge.operators.merge import align_columns
 from rowbridge.plans.job import apply_transform, run_job
 from rowbridge.session import run_dir
-from rowbridge.sinks import read_target, write_table
+from rowbridge.sinks import read_target
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.sources import read_files, register_sources
 from rowbridge.sources.tables import table_path
@@ -138,10 +139,11 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: FileTable,
     high = utc_micros(cutoff)
     if low >= high:
         return -1 if entry is None else entry["version"]
-    batch = source.where((F.unix_micros(column) > low) & (F.unix_micros(column) <= high))
-    w = WriterSpec(path=target.path, save_mode="append")
-    write_table(spark, batch, w, extra_commit={"mark": cutoff})
-    return target.current(spark)["version"]
+    # Plain comparisons with literals reach the Parquet scan.
+    batch = source.where((F.col(column) > utc_instant(mark or start_mark)) & (F.col(column) <= utc_instant(cutoff)))
+    if entry is not None:
+        batch = align_columns(batch, target.schema(spark), fill_missing=True)
+    return target.append(spark, batch, extra={"mark": cutoff}, base=entry)
 
 
 def latest_cutoff(source: DataFrame, column: str) -> str:

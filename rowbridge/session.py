@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +62,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def _rename_new(spark: SparkSession, fs, source, target) -> bool:
+    """Rename ``source`` unless ``target`` exists; one writer wins, however close they are.
+
+    A local rename replaces its target, so there a hard link, which never does, takes its
+    place.  HDFS refuses the rename itself.  On object stores, whose rename is a copy, only
+    one writer at a time is safe.
+    """
+    jvm = spark.sparkContext._jvm
+    try:
+        if fs.getScheme() == "file":
+            jvm.java.nio.file.Files.createLink(*(jvm.java.io.File(p.toUri().getPath()).toPath() for p in (target, source)))
+            fs.delete(source, False)
+        else:
+            none = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(fs.makeQualified(source), fs.makeQualified(target), none)
+        return True
+    except Py4JJavaError as exc:
+        if fs.exists(target):
+            fs.delete(source, False)
+            return False
+        raise exc
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write ``text`` to a new file at ``path`` atomically; False if it already exists.
 
@@ -75,10 +104,4 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(tmp, False)
-        return False
-    renamed = bool(fs.rename(tmp, jpath))
-    if not renamed:
-        fs.delete(tmp, False)
-    return renamed
+    return _rename_new(spark, fs, tmp, jpath)

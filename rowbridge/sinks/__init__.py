@@ -22,10 +22,12 @@ outside PostgreSQL) are rejected, by name, before anything is written.
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowbridge.operators import merge
 from rowbridge.session import shared_dir
@@ -170,8 +172,8 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
             latest, counted, kept_obs = _upsert_input(df, w, None, result)
             shared_dir(spark)
             latest, obs = _counted(latest.checkpoint(eager=True), "written")
-            table.replace(spark, latest, operation="create", extra=extra_commit)
             _finish_counts(result, counted, kept_obs)
+            table.replace(spark, latest, operation="create", extra=extra_commit, base=None)
             result.keys_inserted, result.keys_updated, result.target_rows_updated = result.keys_kept, 0, 0
         else:
             df, obs = _counted(df, "written")
@@ -179,7 +181,7 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
             result.rows_in = int(obs.get.get("rows") or 0)
         result.rows_written = int(obs.get.get("rows") or 0)
         return
-    target_schema = table.schema(spark)
+    target_schema = T.StructType.fromJson(json.loads(before["schema"]))
     if mode == "errorifexists":
         raise TargetExists(f"target {w.path} already exists")
     if mode == "ignore":
@@ -201,15 +203,15 @@ def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> Non
         # the shared folder, which also fixes the input counts.
         shared_dir(spark)
         latest = latest.checkpoint(eager=True)
+        _finish_counts(result, counted, kept_obs)
         key = merge.resolve(target_schema.names, w.update_unique_key)
-        touched = touched_files(table.read(spark), latest, key)
+        touched = touched_files(table.read_version(spark, before), latest, key)
         part = table.read_files(spark, touched, target_schema)
         merged = merge.upsert_frame(part, latest, w.update_unique_key,
                                     stamp_column=stamp_column, stamp=stamp, with_flags=True)
         flags = Observation("upsert_flags")
         merged = merged.observe(flags, *merge.upsert_counts(merged), F.count(F.lit(1)).alias("rows"))
-        table.rewrite(spark, merged.drop(merge.MATCHED, merge.INSERTED), touched, extra=extra_commit)
-        _finish_counts(result, counted, kept_obs)
+        table.rewrite(spark, merged.drop(merge.MATCHED, merge.INSERTED), touched, base=before, extra=extra_commit)
         got = flags.get
         result.target_rows_updated = int(got.get("target_rows_updated") or 0)
         result.keys_inserted = int(got.get("keys_inserted") or 0)

@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from rowbridge import session
 
 LOG = "_log"
+# Write on top of whatever version is newest; right only for rows that no version influenced.
+NEWEST: dict = {}
 
 
 class CommitConflict(RuntimeError):
@@ -69,9 +71,9 @@ class FileTable:
         entry = self.current(spark)
         if entry is None:
             raise FileNotFoundError(f"table {self.path} does not exist")
-        return self._read_entry(spark, entry)
+        return self.read_version(spark, entry)
 
-    def _read_entry(self, spark: SparkSession, entry: dict) -> DataFrame:
+    def read_version(self, spark: SparkSession, entry: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(entry["schema"]))
         return self.read_files(spark, self.files(spark, entry), schema)
 
@@ -141,21 +143,26 @@ class FileTable:
         return -1 if entry is None else int(entry.get("streams", {}).get(query, -1))
 
     def replace(self, spark: SparkSession, df: DataFrame, *, schema: T.StructType | None = None,
-                operation: str = "overwrite", extra: dict | None = None) -> int:
-        """Make ``df`` the table's whole content, in one commit."""
-        before = self.current(spark)
+                operation: str = "overwrite", extra: dict | None = None, base: dict | None = NEWEST) -> int:
+        """Make ``df`` the table's whole content, in one commit.
+
+        If ``df`` depends on what the table held, ``base`` is the version it was read from
+        (None: no table yet); a later version then raises ``CommitConflict``.
+        """
+        before = self.current(spark) if base is NEWEST else base
         extra = self._carry(before, extra)
         folder = self.write_folder(df)
         return self.commit(spark, [folder], schema or df.schema, files=self._folder_files(spark, folder),
                            expected_version=None if before is None else before["version"],
                            operation=operation, extra=extra)
 
-    def rewrite(self, spark: SparkSession, df: DataFrame, replaced: list[str], *, operation: str = "upsert",
+    def rewrite(self, spark: SparkSession, df: DataFrame, replaced: list[str], *, base: dict, operation: str = "upsert",
                 extra: dict | None = None) -> int:
-        """Replace the data files ``replaced`` by ``df``'s rows, keeping every other file, in one commit."""
-        before = self.current(spark)
-        if before is None:
-            raise FileNotFoundError(f"table {self.path} does not exist")
+        """Replace the data files ``replaced`` by ``df``'s rows, keeping every other file, in one commit.
+
+        ``base`` is the version that ``df`` was read from; a later one raises ``CommitConflict``.
+        """
+        before = base
         extra = self._carry(before, extra)
         folder = self.write_folder(df)
         gone = set(replaced)
@@ -166,9 +173,9 @@ class FileTable:
                            expected_version=before["version"], operation=operation, extra=extra)
 
     def append(self, spark: SparkSession, df: DataFrame, *, operation: str = "append",
-               extra: dict | None = None) -> int:
-        """Add ``df``'s rows to the table (creating it when absent), in one commit."""
-        before = self.current(spark)
+               extra: dict | None = None, base: dict | None = NEWEST) -> int:
+        """Add ``df``'s rows to the table (creating it when absent), in one commit; ``base`` as in ``replace``."""
+        before = self.current(spark) if base is NEWEST else base
         extra = self._carry(before, extra)
         folder = self.write_folder(df)
         folders = ([] if before is None else list(before["folders"])) + [folder]
@@ -189,5 +196,5 @@ class FileTable:
         if before is None:
             raise FileNotFoundError(f"table {self.path} does not exist")
         schema = T.StructType.fromJson(json.loads(before["schema"]))
-        rows = self._read_entry(spark, before).repartition(max(1, files))
-        return self.replace(spark, rows, schema=schema, operation="compact")
+        rows = self.read_version(spark, before).repartition(max(1, files))
+        return self.replace(spark, rows, schema=schema, operation="compact", base=before)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,14 +96,28 @@ def connect(spark: SparkSession, block):
         conn.close()
 
 
+# How databases report a table or schema that does not exist: SQL states, and vendor codes
+# of those that use a general state.
+MISSING_STATES = ("42S02", "42P01", "3F000", "42X05", "42Y07")
+MISSING_CODES = {"oracle": (942,), "dm": (-2106,)}
+
+
+def is_missing_table(token: str, state: str | None, code: int) -> bool:
+    return state in MISSING_STATES or code in MISSING_CODES.get(token, ())
+
+
 def table_exists(spark: SparkSession, w: WriterSpec) -> bool:
+    """Whether the target exists; any other failure of the check is raised."""
     with connect(spark, w) as conn:
         stmt = conn.createStatement()
         try:
             stmt.executeQuery(f"SELECT 1 FROM {w.db_table} WHERE 1 = 0").close()
             return True
-        except Exception:
-            return False
+        except Py4JJavaError as exc:
+            cause = exc.java_exception
+            if is_missing_table(database_of(w.url), cause.getSQLState(), cause.getErrorCode()):
+                return False
+            raise
         finally:
             stmt.close()
 
@@ -209,16 +224,36 @@ def retry_copy_statements(token: str, staging: str, key: str) -> list[str]:
     return []
 
 
-def _index_staging_key(conn, token: str, staging: str, key: str, key_cast: str | None) -> None:
+def staging_statement(token: str, staging: str, target: str, columns: list[str]) -> str:
+    """Create an empty staging table with the target's column types."""
+    cols = ", ".join(quote(token, c) for c in columns)
+    if token == "sqlserver":
+        return f"SELECT {cols} INTO {staging} FROM {target} WHERE 1 = 0"
+    return f"CREATE TABLE {staging} AS SELECT {cols} FROM {target} WHERE 1 = 0"
+
+
+def index_statement(token: str, staging: str, key: str, text_key: bool) -> str | None:
+    """Index the staged key, or None where its type allows no index.
+
+    Tables that Spark created hold text as LONGTEXT in MySQL, which needs a prefix length,
+    and as NVARCHAR(MAX) in SQL Server, which cannot be indexed.
+    """
+    if text_key and token == "sqlserver":
+        return None
+    column = quote(token, key) + ("(64)" if text_key and token == "mysql" else "")
+    return f"CREATE INDEX {staging.rsplit('.', 1)[-1]}_K ON {staging} ({column})"
+
+
+def _index_staging_key(conn, token: str, staging: str, key: str, key_cast: str | None, text_key: bool) -> None:
     """Index the staging table's key, so the counts and the merge look keys up
     instead of scanning.  Skipped where the staged key must be cast to compare
     (Derby stages strings as CLOB, which cannot be indexed)."""
-    if key_cast is not None:
+    sql = index_statement(token, staging, key, text_key)
+    if key_cast is not None or sql is None:
         return
-    name = f"{staging.rsplit('.', 1)[-1]}_K"
     stmt = conn.createStatement()
     try:
-        stmt.executeUpdate(f"CREATE INDEX {name} ON {staging} ({quote(token, key)})")
+        stmt.executeUpdate(sql)
     finally:
         stmt.close()
 
@@ -253,9 +288,8 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
         try:
             if token != "derby":
                 # Same column types as the target, so no value changes on the way.
-                cols = ", ".join(quote(token, c) for c in latest.columns)
                 stmt = conn.createStatement()
-                stmt.executeUpdate(f"CREATE TABLE {staging} AS SELECT {cols} FROM {w.db_table} WHERE 1 = 0")
+                stmt.executeUpdate(staging_statement(token, staging, w.db_table, latest.columns))
                 stmt.close()
             latest.write.format("jdbc").options(**stage_opts).mode("append").save()
             casts, key_cast = {}, None
@@ -269,7 +303,7 @@ def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: st
                         casts[name] = f'CAST(s."{name}" AS {kind})'
                         if name == key and kind.startswith(("CHAR", "VARCHAR")):
                             key_cast = casts[name]
-            _index_staging_key(conn, token, staging, key, key_cast)
+            _index_staging_key(conn, token, staging, key, key_cast, latest.schema[key].dataType.typeName() in ("string", "varchar", "char"))
             conn.setAutoCommit(False)
             try:
                 cleanup = retry_copy_statements(token, staging, key)

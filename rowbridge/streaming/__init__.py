@@ -8,13 +8,17 @@ its id already committed and is skipped, which makes every sink exactly-once.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowbridge.functions.timeutil import utc_hour_start
 from rowbridge.operators import merge
+from rowbridge.session import is_folder, read_text
 from rowbridge.sinks.filetable import FileTable
+from rowbridge.sources.tables import table_path
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 # Per-key version columns kept in a streamed mirror so older changes never win.
@@ -33,6 +37,24 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a folder of part files."""
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, data_dir.rstrip("/"), schema, pattern=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
+def _query_id(spark: SparkSession, checkpoint: str, name: str) -> str:
+    """``name`` with the id that Spark gave the query when it created the checkpoint.
+
+    A second stream, or one with a new checkpoint, starts again at batch 0 and must not
+    be taken for the one before.
+    """
+    return f"{name}:{json.loads(read_text(spark, f'{checkpoint}/metadata'))['id']}"
+
+
 def _already_committed(spark: SparkSession, table: FileTable, query_id: str, batch_id: int) -> bool:
     """Micro-batches commit in order, so a replayed batch is one at or below the last committed."""
     return batch_id <= table.last_stream_batch(spark, query_id)
@@ -51,9 +73,10 @@ def archive_stream(stream: DataFrame, archive: FileTable, checkpoint: str, *, na
     """Append every streamed row to ``archive`` exactly once across stops and restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _already_committed(spark, archive, name, batch_id):
+        query = _query_id(spark, checkpoint, name)
+        if _already_committed(spark, archive, query, batch_id):
             return
-        archive.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
+        archive.append(spark, batch, extra={"stream_query": query, "stream_batch": batch_id})
 
     return _run(stream, checkpoint, handle, trigger_once)
 
@@ -75,9 +98,10 @@ def dedupe_stream(stream: DataFrame, key: str, out: FileTable, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _already_committed(spark, out, name, batch_id):
+        query = _query_id(spark, checkpoint, name)
+        if _already_committed(spark, out, query, batch_id):
             return
-        out.append(spark, batch, extra={"stream_query": name, "stream_batch": batch_id})
+        out.append(spark, batch, extra={"stream_query": query, "stream_batch": batch_id})
 
     return _run(deduped, checkpoint, handle, trigger_once)
 
@@ -94,9 +118,11 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _already_committed(spark, target, name, batch_id):
+        query = _query_id(spark, checkpoint, name)
+        if _already_committed(spark, target, query, batch_id):
             return
-        current = target.read(spark)
+        version = target.current(spark)
+        current = target.read_version(spark, version)
         latest = merge.latest_per_key(merge.reject_null_keys(batch, key), key, CHANGE_ORDER)
         latest = latest.cache()
         # One pass over the target's key and version columns gives the files to
@@ -116,7 +142,7 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
             aligned = merge.align_columns(supplied, current.schema)
             part = target.read_files(spark, touched, current.schema)
             merged = merge.upsert_frame(part, aligned, key, stamp_column=stamp_column, stamp=F.current_timestamp())
-            target.rewrite(spark, merged, touched, extra={"stream_query": name, "stream_batch": batch_id})
+            target.rewrite(spark, merged, touched, base=version, extra={"stream_query": query, "stream_batch": batch_id})
         finally:
             seen.unpersist()
             latest.unpersist()
@@ -149,5 +175,5 @@ def hourly_branch_totals(stream: DataFrame, out_path: str, checkpoint: str, *, l
     return query
 
 
-__all__ = ["archive_stream", "dedupe_stream", "hourly_branch_totals", "read_stream", "upsert_stream",
-           "utc_hour_start", "with_version_columns"]
+__all__ = ["archive_stream", "dedupe_stream", "hourly_branch_totals", "read_stream", "table_stream",
+           "upsert_stream", "utc_hour_start", "with_version_columns"]

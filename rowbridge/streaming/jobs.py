@@ -10,22 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowbridge.session import run_dir
-from rowbridge.sources.tables import table_path
-from rowbridge.streaming import archive_stream, dedupe_stream, hourly_branch_totals, read_stream
+from rowbridge.streaming import archive_stream, dedupe_stream, hourly_branch_totals, table_stream
 from rowbridge.sinks.filetable import FileTable
 
 
-def _source(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return read_stream(spark, data_dir.rstrip("/"), schema, pattern=f"{table}.parquet",
-                       max_files_per_trigger=max_files)
-
-
 def stream_ledger_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the ledger, read as a stream, to an archive exactly once per entry."""
     work = work_dir or run_dir(spark, "ledger-archive")
     archive = FileTable(f"{work}/archive")
-    archive_stream(_source(spark, data_dir, "ledger_entries"), archive, f"{work}/_checkpoint", name="ledger")
+    archive_stream(table_stream(spark, data_dir, "ledger_entries"), archive, f"{work}/_checkpoint", name="ledger")
     return archive.read(spark)
 
 
@@ -33,7 +26,7 @@ def stream_feed_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None
     """The change extract, read as a stream, with redelivered change_ids passed on once."""
     work = work_dir or run_dir(spark, "feed-dedupe")
     out = FileTable(f"{work}/changes")
-    dedupe_stream(_source(spark, data_dir, "account_updates"), "change_id", out, f"{work}/_checkpoint",
+    dedupe_stream(table_stream(spark, data_dir, "account_updates"), "change_id", out, f"{work}/_checkpoint",
                   name="feed")
     return out.read(spark)
 
@@ -43,7 +36,7 @@ def stream_hourly_branch_totals(spark: SparkSession, data_dir: str, work_dir: st
     """Hourly ledger totals per branch from the ledger read as a stream, late entries dropped."""
     work = work_dir or run_dir(spark, "hourly-totals")
     out = f"{work}/hourly"
-    hourly_branch_totals(_source(spark, data_dir, "ledger_entries"), out, f"{work}/_checkpoint",
+    hourly_branch_totals(table_stream(spark, data_dir, "ledger_entries"), out, f"{work}/_checkpoint",
                          lateness=lateness)
     return spark.read.parquet(out)
 
