@@ -70,6 +70,8 @@ def _chunks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int
     buckets = max(1, -(-total // TASK_BYTES))
     rows.mapInArrow(pack, schema).write.option("path", run_dir(spark, "repeats")).option("compression", "zstd").bucketBy(buckets, "chunk").saveAsTable(name)
     table = spark.table(name)
+    # Only the catalog entry goes, for which nothing but the bucketed write has a use.
+    spark.sql(f"DROP TABLE {name}")
     return table, total
 
 
