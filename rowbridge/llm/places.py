@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one group that one task orders on average.
-ROWS_PER_PART = 1 << 16
+ROWS_PER_PART = 1 << 12
 
 
 def running_total(df: DataFrame, group: str, order: list[str], amount: str, name: str) -> DataFrame:
