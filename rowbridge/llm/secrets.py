@@ -7,14 +7,15 @@ and the words beside it.  Everything runs as Spark expressions and Spark ML.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel, Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowbridge.llm.graph import stage
+from rowbridge.session import run_dir
 
 # A token of 16 or more credential characters with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
@@ -82,7 +83,11 @@ def train_filter(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> Pipel
     if rows.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(labelCol="label", featuresCol="inputs", probabilityCol="votes", predictionCol="guess", rawPredictionCol="raw", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="inputs"), forest]).fit(rows)
+    inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="inputs")
+    # A trained model holds on to its session, which tasks cannot receive; a saved one does not.
+    path = run_dir(findings.sparkSession, "secret-forest")
+    forest.fit(inputs.transform(rows)).save(path)
+    return PipelineModel([inputs, RandomForestClassificationModel.load(path)])
 
 
 def scan_secrets(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
