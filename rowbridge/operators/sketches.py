@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Relative rank accuracy of quantile summaries (rank error at most n / accuracy).
 QUANTILE_ACCURACY = 100_000
+# Tasks over which an exact median spreads one group's rows.
+GROUP_PARTS = 32
 # Register width of distinct-count sketches (2^14 registers, about 0.8% error).
 HLL_LG_K = 14
 
@@ -47,7 +49,11 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
         F.count(F.lit(1)).alias("_rb_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_rb_b"),
     ).select(*groups, "_rb_n", F.col("_rb_b")[0].alias("_rb_lo"), F.col("_rb_b")[1].alias("_rb_hi"))
-    joined = data.join(stats, on=groups)
+    # Rows are dealt out by value within a group, so a large group is joined by many tasks
+    # and every total below is combined before it is shuffled.
+    part = F.pmod(F.xxhash64(value), F.lit(GROUP_PARTS)).cast("int")
+    spread = stats.withColumn("_rb_part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    joined = data.withColumn("_rb_part", part).join(spread, on=[*groups, "_rb_part"])
     v = F.col(value)
     below = joined.groupBy(*groups).agg(F.sum((v < F.col("_rb_lo")).cast("long")).alias("_rb_below"))
     inside = (joined.where((v >= F.col("_rb_lo")) & (v <= F.col("_rb_hi")))

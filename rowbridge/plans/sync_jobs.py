@@ -108,6 +108,10 @@ WHERE r.entry_type = 'REVERSAL'
 """
 
 
+# The ledger columns that the pairs need; no other column is read or cached.
+REVERSAL_PAIRS_COLUMNS = "entry_id bigint, account_id bigint, amount decimal(14,2), entry_type string, reversal_of bigint"
+
+
 def scan_cached_reversal_pairs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pair reversals with their originals from one cached read of the ledger.
 
@@ -115,7 +119,7 @@ def scan_cached_reversal_pairs(spark: SparkSession, data_dir: str, work_dir: str
     target first and read back from there.
     """
     target = f"{work_dir or run_dir(spark, 'reversals')}/reversal_pairs"
-    spec = JobSpec(readers=[parquet_reader(data_dir, "ledger_entries", cache=True)],
+    spec = JobSpec(readers=[parquet_reader(data_dir, "ledger_entries", cache=True, schema=REVERSAL_PAIRS_COLUMNS)],
                    transform=TransformSpec(sql=REVERSAL_PAIRS_SQL, explain=False),
                    writer=WriterSpec(path=target, save_mode="errorifexists"))
     run_job(spark, spec)

@@ -97,8 +97,9 @@ def write_table(
     """
     result = WriteResult(target=target_name(w), mode=w.save_mode)
     try:
-        if not w.path:
-            # Warehouse files store every Spark type; databases do not.
+        if not w.path or w.arrays_supported is not None:
+            # Warehouse files store every Spark type; databases do not, nor may a warehouse
+            # table that says which database's types it is held to.
             merge.check_writable(df.schema, arrays_supported=arrays_supported(w))
         if materialize_input:
             shared_dir(spark)
@@ -247,8 +248,8 @@ def _write_jdbc(spark, df, w, result) -> None:
         latest, counted, kept_obs = _upsert_input(df, w, None, result)
         shared_dir(spark)
         df, spark_mode = latest.checkpoint(eager=True), "append"
+        _finish_counts(result, counted, kept_obs)
     else:
-        counted = kept_obs = None
         if exists and mode == "append":
             target_schema = jdbc.read_table(spark, w).schema
             df = merge.align_columns(df, target_schema)
@@ -257,15 +258,19 @@ def _write_jdbc(spark, df, w, result) -> None:
     df, obs = _counted(df, "written")
     df.write.format("jdbc").options(**opts).mode(spark_mode).save()
     result.rows_written = int(obs.get.get("rows") or 0)
-    if counted is not None:
-        _finish_counts(result, counted, kept_obs)
+    if mode == "update":
         result.keys_inserted, result.keys_updated, result.target_rows_updated = result.keys_kept, 0, 0
     else:
         result.rows_in = result.rows_written
 
 
-def read_target(spark: SparkSession, w: WriterSpec) -> DataFrame:
-    """The target as it is now, for reading back what a job wrote."""
+def read_target(spark: SparkSession, w: WriterSpec, partition_column: str | None = None,
+                num_partitions: int = 8) -> DataFrame:
+    """The target as it is now, for reading back what a job wrote.
+
+    A database table is read through one connection unless ``partition_column`` names a
+    numeric, date or timestamp column to read it by, in ``num_partitions`` ranges.
+    """
     if w.path:
         return FileTable(w.path, w.format).read(spark)
-    return jdbc.read_table(spark, w)
+    return jdbc.read_table(spark, w, partition_column, num_partitions)

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from rowbridge.spec import EMBEDDED_DATABASES, SUPPORTED_DATABASES, WriterSpec, supported_database
 
@@ -39,6 +39,10 @@ def driver_for(url: str, driver: str | None) -> str:
     return {**SUPPORTED_DATABASES, **EMBEDDED_DATABASES}[token]
 
 
+# Spark's connection providers for a login by keytab; other databases use the one a job names.
+KERBEROS_PROVIDERS = {"oracle": "oracle", "postgresql": "postgres"}
+
+
 def connection_options(block) -> dict[str, str]:
     """URL, credentials, driver and authentication options shared by readers and writers."""
     opts = {"url": block.url, "driver": driver_for(block.url, block.driver)}
@@ -49,9 +53,10 @@ def connection_options(block) -> dict[str, str]:
     if block.keytab and block.principal:
         opts["keytab"] = block.keytab
         opts["principal"] = block.principal
-        token = database_of(block.url)
-        opts["connectionProvider"] = {"oracle": "oracle", "postgresql": "postgres"}.get(token, "basic")
-        if getattr(block, "refresh_krb5_config", False):
+        provider = KERBEROS_PROVIDERS.get(database_of(block.url), block.connection_provider)
+        if provider:
+            opts["connectionProvider"] = provider
+        if block.refresh_krb5_config:
             opts["refreshKrb5Config"] = "true"
     else:
         opts["connectionProvider"] = "basic"
@@ -81,15 +86,15 @@ def write_options(w: WriterSpec) -> dict[str, str]:
 
 @contextmanager
 def connect(spark: SparkSession, block):
-    """A driver-side JDBC connection for DDL and the merge statement."""
+    """A driver-side JDBC connection for DDL and the merge statement.
+
+    Spark opens it from the options its readers and writers get, so a login by
+    keytab works here as it does in tasks.
+    """
     jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    if block.user:
-        props.setProperty("user", block.user)
-    if block.password:
-        props.setProperty("password", block.password)
-    jvm.java.lang.Class.forName(driver_for(block.url, block.driver))
-    conn = jvm.java.sql.DriverManager.getConnection(block.url, props)
+    settings = {**connection_options(block), "dbtable": block.db_table or "none"}
+    options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+    conn = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(block.url).createConnectionFactory(options).apply(-1)
     try:
         yield conn
     finally:
@@ -122,11 +127,21 @@ def table_exists(spark: SparkSession, w: WriterSpec) -> bool:
             stmt.close()
 
 
-def read_table(spark: SparkSession, w: WriterSpec) -> DataFrame:
-    """The target table as a DataFrame (lazy; columns are pruned at the database)."""
-    opts = connection_options(w)
-    opts["dbtable"] = w.db_table
-    return spark.read.format("jdbc").options(**opts).load()
+def read_table(spark: SparkSession, w: WriterSpec, partition_column: str | None = None,
+               num_partitions: int = 8) -> DataFrame:
+    """The target table as a DataFrame (lazy; columns are pruned at the database).
+
+    With ``partition_column`` the database is asked for its range first, and the rows are
+    read through ``num_partitions`` connections.
+    """
+    reader = spark.read.format("jdbc").options(**connection_options(w), dbtable=w.db_table)
+    if partition_column is None:
+        return reader.load()
+    low, high = reader.load().agg(F.min(partition_column).cast("string"), F.max(partition_column).cast("string")).first()
+    if low is None or low == high:
+        return reader.load()
+    return reader.options(partitionColumn=partition_column, lowerBound=low, upperBound=high,
+                          numPartitions=str(num_partitions)).load()
 
 
 def quote(token: str, name: str) -> str:

@@ -124,6 +124,7 @@ class ReaderSpec:
     keytab: str | None = None
     principal: str | None = None
     refresh_krb5_config: bool = False
+    connection_provider: str | None = None
     path: str | None = None
     format: str = "parquet"
     schema: str | None = None
@@ -160,6 +161,7 @@ class ReaderSpec:
             keytab=_text(d.get("keytab")),
             principal=_text(d.get("principal")),
             refresh_krb5_config=_bool(d.get("refreshKrb5Config"), False),
+            connection_provider=_text(d.get("connectionProvider")),
             path=_text(d.get("path")),
             format=_text(d.get("format")) or "parquet",
             schema=_text(d.get("schema")),
@@ -202,6 +204,8 @@ class WriterSpec:
     create_table_column_types: str | None = None
     keytab: str | None = None
     principal: str | None = None
+    refresh_krb5_config: bool = False
+    connection_provider: str | None = None
     path: str | None = None
     format: str = "parquet"
     # Whether the target database stores array columns (PostgreSQL does).
@@ -232,6 +236,8 @@ class WriterSpec:
             create_table_column_types=_text(d.get("createTableColumnTypes")),
             keytab=_text(d.get("keytab")),
             principal=_text(d.get("principal")),
+            refresh_krb5_config=_bool(d.get("refreshKrb5Config"), False),
+            connection_provider=_text(d.get("connectionProvider")),
             path=_text(d.get("path")),
             format=_text(d.get("format")) or "parquet",
             arrays_supported=None if d.get("arraysSupported") is None else _bool(d.get("arraysSupported")),
@@ -249,7 +255,8 @@ def _document(obj, names: dict[str, str]) -> dict:
 
 _READER_KEYS = {"url": "url", "user": "user", "password": "password", "db_table": "dbTable", "query": "query",
                 "name": "name", "partition_column": "partitionColumn", "lower_bound": "lowerBound",
-                "upper_bound": "upperBound", "keytab": "keytab", "principal": "principal", "path": "path"}
+                "upper_bound": "upperBound", "num_partitions": "numPartitions", "split_points": "splitPoints",
+                "keytab": "keytab", "principal": "principal", "path": "path"}
 _WRITER_KEYS = {"url": "url", "user": "user", "password": "password", "db_table": "dbTable",
                 "save_mode": "saveMode", "update_unique_key": "updateUniqueKey", "keytab": "keytab",
                 "principal": "principal", "path": "path"}
@@ -266,7 +273,7 @@ class JobSpec:
     @classmethod
     def from_dict(cls, doc: dict, *, allow_embedded: bool = True) -> "JobSpec":
         """Validate a parsed document and build the spec; raises ``SpecError``."""
-        problems = validate_document(doc, allow_embedded=allow_embedded)
+        problems = run_problems(doc, allow_embedded=allow_embedded)
         if problems:
             raise SpecError(problems)
         etl = doc.get("dataEtlConfig")
@@ -288,7 +295,7 @@ class JobSpec:
 
     def validate(self, *, allow_embedded: bool = True) -> None:
         """Apply the document rules to a spec built in code; raises ``SpecError``."""
-        problems = validate_document(self.to_document(), allow_embedded=allow_embedded)
+        problems = run_problems(self.to_document(), allow_embedded=allow_embedded)
         if problems:
             raise SpecError(problems)
 
@@ -307,28 +314,42 @@ def _kerberos(block: dict) -> bool:
     return not is_blank(block.get("keytab")) and not is_blank(block.get("principal"))
 
 
-def _connection_problems(block: dict, prefix: str, allow_embedded: bool) -> list[str]:
+def _connection_problems(block: dict, prefix: str, allow_embedded: bool, databases_only: bool) -> list[str]:
     problems = []
-    if not is_blank(block.get("path")):
+    if not databases_only and not is_blank(block.get("path")):
         return problems
+    keytab = not databases_only and _kerberos(block)
     url = block.get("url")
     if is_blank(url):
         problems.append(f"{prefix}.url_empty")
     elif supported_database(url if isinstance(url, str) else str(url), allow_embedded) is None:
         problems.append(f"{prefix}.database_not_supported")
-    if is_blank(block.get("user")) and not _kerberos(block):
+    if is_blank(block.get("user")) and not keytab:
         problems.append(f"{prefix}.user_empty")
-    if is_blank(block.get("password")) and not _kerberos(block):
+    if is_blank(block.get("password")) and not keytab:
         problems.append(f"{prefix}.password_empty")
     return problems
 
 
-def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
+def run_problems(doc: Any, *, allow_embedded: bool = False) -> list[str]:
+    """Everything that keeps a document from running: its problems, and partitioned
+    database reads without a partition count."""
+    problems = validate_document(doc, allow_embedded=allow_embedded)
+    for i, r in enumerate(doc.get("readJdbcConfigs") or [] if isinstance(doc, dict) else []):
+        if (isinstance(r, dict) and is_blank(r.get("path")) and not is_blank(r.get("partitionColumn"))
+                and not r.get("splitPoints") and not _int(r.get("numPartitions"), 0)):
+            problems.append(f"reader[{i}].partitions_empty")
+    return problems
+
+
+def validate_document(doc: Any, *, allow_embedded: bool = False, databases_only: bool = False) -> list[str]:
     """Every problem of a parsed job document, in a fixed order; empty when valid.
 
     A block with ``path`` reads or writes files and needs no connection fields.
     A partitioned reader needs both bounds unless it lists ``splitPoints``.
     A user and password may be omitted when both ``keytab`` and ``principal`` are set.
+    ``databases_only`` grants none of these exceptions: every block must name a
+    database, a user, a password and a table, and a partitioned reader its bounds.
     """
     if not isinstance(doc, dict):
         return ["unparseable"]
@@ -341,10 +362,11 @@ def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
         prefix = f"reader[{i}]"
         if not isinstance(reader, dict):
             reader = {}
-        problems += _connection_problems(reader, prefix, allow_embedded)
-        if is_blank(reader.get("dbTable")) and is_blank(reader.get("query")) and is_blank(reader.get("path")):
+        problems += _connection_problems(reader, prefix, allow_embedded, databases_only)
+        if is_blank(reader.get("dbTable")) and is_blank(reader.get("query")) and (
+                databases_only or is_blank(reader.get("path"))):
             problems.append(f"{prefix}.table_and_query_empty")
-        if not is_blank(reader.get("partitionColumn")) and not reader.get("splitPoints") and (
+        if not is_blank(reader.get("partitionColumn")) and (databases_only or not reader.get("splitPoints")) and (
             is_blank(reader.get("lowerBound")) or is_blank(reader.get("upperBound"))
         ):
             problems.append(f"{prefix}.bounds_empty")
@@ -355,8 +377,8 @@ def validate_document(doc: Any, *, allow_embedded: bool = False) -> list[str]:
     if not isinstance(writer, dict):
         problems.append("writer_missing")
         return problems
-    problems += _connection_problems(writer, "writer", allow_embedded)
-    if is_blank(writer.get("dbTable")) and is_blank(writer.get("path")):
+    problems += _connection_problems(writer, "writer", allow_embedded, databases_only)
+    if is_blank(writer.get("dbTable")) and (databases_only or is_blank(writer.get("path"))):
         problems.append("writer.table_empty")
     mode = writer.get("saveMode")
     mode = "append" if is_blank(mode) else str(mode).strip().lower()

@@ -199,3 +199,62 @@ def test_staged_upsert_does_not_depend_on_batch_size_or_partitions(spark):
         results.append(_rows(read_target(spark, w)))
     assert results[0] == results[1] == results[2]
     assert results[0] == sorted([(i, i) for i in range(20)] + [(i, -i) for i in range(20, 60)])
+
+
+def test_statement_texts_reach_the_database(spark):
+    url = _url()
+    write_table(spark, spark.createDataFrame([(i,) for i in range(8)], "id bigint"), _w(url, "SRC", save_mode="append"))
+    good = ReaderSpec(url=url, user="app", password="app", query='SELECT "id" FROM SRC', prepare_query="/* remark */")
+    assert read_source(spark, good).count() == 8
+    good.prepare_query = "NOT SQL"
+    with pytest.raises(Exception, match="NOT"):
+        read_source(spark, good).count()
+    clause = _w(url, "DDL", save_mode="append", create_table_options="NO SUCH CLAUSE")
+    with pytest.raises(Exception, match="NO"):
+        write_table(spark, spark.range(2).toDF("id"), clause)
+    assert not jdbc.table_exists(spark, clause)
+
+
+def test_setup_statement_runs_on_every_reading_connection(spark):
+    url = _url()
+    write_table(spark, spark.createDataFrame([(i,) for i in range(8)], "id bigint"), _w(url, "SRC", save_mode="append"))
+    starts = _w(url, "STARTS", save_mode="append")
+    write_table(spark, spark.createDataFrame([], "at timestamp"), starts)
+    r = ReaderSpec(url=url, user="app", password="app", db_table="SRC", partition_column="id", lower_bound="0",
+                   upper_bound="8", num_partitions=4, session_init_statement="INSERT INTO STARTS VALUES (CURRENT_TIMESTAMP)")
+    assert len(read_source(spark, r).collect()) == 8
+    assert read_target(spark, starts).count() == 4
+
+
+def test_target_is_read_back_in_parallel(spark):
+    w = _w(_url(), "BIG", save_mode="append")
+    write_table(spark, spark.range(100).toDF("id"), w)
+    df = read_target(spark, w, partition_column="id", num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4 and df.count() == 100
+
+
+def test_login_by_keytab_reaches_every_connection():
+    block = {"url": "jdbc:sqlserver://db.test", "dbTable": "T", "keytab": "/k.keytab", "principal": "etl@TEST",
+             "connectionProvider": "own", "refreshKrb5Config": "true"}
+    for spec in (ReaderSpec.from_dict(block), WriterSpec.from_dict(block)):
+        opts = jdbc.connection_options(spec)
+        assert (opts["connectionProvider"], opts["keytab"], opts["refreshKrb5Config"]) == ("own", "/k.keytab", "true")
+        spec.url = "jdbc:postgresql://db.test/x"
+        assert jdbc.connection_options(spec)["connectionProvider"] == "postgres"
+
+
+def test_failed_upsert_reports_what_it_read(spark, tmp_path, monkeypatch):
+    from rowbridge.sinks.filetable import FileTable
+
+    path = str(tmp_path / "t")
+    FileTable(path).replace(spark, spark.createDataFrame([(1, 1)], "k long, v long"))
+
+    def stop(*args, **kwargs):
+        raise InterruptedError("stopped")
+
+    monkeypatch.setattr(FileTable, "commit", stop)
+    changes = spark.createDataFrame([(1, 2), (2, 3), (None, 4)], "k long, v long")
+    with pytest.raises(InterruptedError) as info:
+        write_table(spark, changes, WriterSpec(path=path, save_mode="update", update_unique_key="k"))
+    result = info.value.write_result
+    assert (result.succeeded, result.rows_in, result.rows_rejected, result.keys_kept) == (False, 3, 1, 2)

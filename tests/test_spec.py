@@ -59,7 +59,7 @@ def _python_problems(text):
         doc = json.loads(text) if text is not None else None
     except ValueError:
         return ["unparseable"]
-    return validate_document(doc)
+    return validate_document(doc, databases_only=True)
 
 
 def test_spark_validation_agrees_with_python(spark, data_root):
@@ -137,9 +137,9 @@ def test_redaction_masks_every_password(spark, data_root):
 
 
 def test_spark_expressions_on_built_rows(spark):
-    rows = [(json.dumps(GOOD),), ("[1, 2]",), ("",), (None,)]
+    rows = [(json.dumps(GOOD),), ("[1, 2]",), ("",), (None,), ('{"a": 1} trailing',), ('{"a": 1}, {}',)]
     df = spark.createDataFrame(rows, "t string").select(specjson.spec_problems(F.col("t")).alias("p"))
-    assert [r.p for r in df.collect()] == [[], ["unparseable"], ["unparseable"], ["unparseable"]]
+    assert [r.p for r in df.collect()] == [[]] + [["unparseable"]] * 5
 
 
 def test_shared_targets_agree_with_python(spark, data_root):
@@ -261,4 +261,19 @@ def test_split_points_stand_in_for_bounds(spark):
     want = [validate_document(d) for d in docs]
     assert want == [[], ["reader[0].bounds_empty"], ["reader[0].bounds_empty"]]
     df = spark.createDataFrame([(json.dumps(d),) for d in docs], "t string")
-    assert [r.p for r in df.select(specjson.spec_problems(F.col("t")).alias("p")).collect()] == want
+    strict = [["reader[0].bounds_empty"]] * 3
+    assert [validate_document(d, databases_only=True) for d in docs] == strict
+    assert [r.p for r in df.select(specjson.spec_problems(F.col("t")).alias("p")).collect()] == strict
+
+
+def test_partition_column_without_a_count_is_refused_before_reading():
+    reader = dict(GOOD["readJdbcConfigs"][0], partitionColumn="ID", lowerBound="0", upperBound="9")
+    doc = dict(GOOD, readJdbcConfigs=[reader])
+    assert validate_document(doc) == []
+    for count in (None, "", 0, "0"):
+        try:
+            JobSpec.from_dict(dict(GOOD, readJdbcConfigs=[dict(reader, numPartitions=count)]))
+            raise AssertionError("expected a validation error")
+        except SpecError as exc:
+            assert exc.problems == ["reader[0].partitions_empty"]
+    JobSpec.from_dict(dict(GOOD, readJdbcConfigs=[dict(reader, numPartitions="4")]))
