@@ -51,15 +51,18 @@ def rows_of_spark(df):
     return sorted((tuple(canon(x) for x in r) for r in df.collect()), key=_key)
 
 
+def names_of_sql(con, sql):
+    return [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def rows_of_sql(con, sql):
     return sorted((tuple(canon(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql, columns=None):
+def assert_same(df, con, sql):
+    assert df.columns == names_of_sql(con, sql)
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    if columns is not None:
-        assert df.columns == columns, (df.columns, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
         assert len(a) == len(b)
