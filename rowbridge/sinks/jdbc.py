@@ -21,7 +21,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowbridge.spec import EMBEDDED_DATABASES, SUPPORTED_DATABASES, WriterSpec, supported_database
+from rowbridge.spec import EMBEDDED_DATABASES, KERBEROS_PROVIDERS, SUPPORTED_DATABASES, WriterSpec, supported_database
 
 
 def database_of(url: str) -> str:
@@ -39,10 +39,6 @@ def driver_for(url: str, driver: str | None) -> str:
     return {**SUPPORTED_DATABASES, **EMBEDDED_DATABASES}[token]
 
 
-# Spark's connection providers for a login by keytab; other databases use the one a job names.
-KERBEROS_PROVIDERS = {"oracle": "oracle", "postgresql": "postgres"}
-
-
 def connection_options(block) -> dict[str, str]:
     """URL, credentials, driver and authentication options shared by readers and writers."""
     opts = {"url": block.url, "driver": driver_for(block.url, block.driver)}

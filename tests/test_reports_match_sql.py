@@ -12,6 +12,8 @@ from oracle import assert_same, duck
 from rowbridge.plans import change_reports as cr
 from rowbridge.plans import estimates as est
 from rowbridge.plans import ledger_reports as lr
+from rowbridge.plans import migration as mg
+from rowbridge.plans import month_reports as mr
 from rowbridge.plans import run_reports as rr
 from rowbridge.plans import spec_reports as sr
 from rowbridge.plans import sync_jobs as sj
@@ -45,6 +47,10 @@ CASES = [
     (rr.job_run_summary, rr.JOB_RUN_SUMMARY_SQL),
     (sr.flatten_job_specs, sr.FLATTEN_JOB_SPECS_SQL),
     (sr.validate_job_specs, sr.VALIDATE_JOB_SPECS_SQL),
+    (sr.resolve_connection_settings, sr.RESOLVE_CONNECTION_SETTINGS_SQL),
+    (mr.month_end_balances, mr.MONTH_END_BALANCES_SQL),
+    (mr.restated_monthly_totals, mr.RESTATED_MONTHLY_TOTALS_SQL),
+    (mg.migrate_all_tables, mg.MIGRATE_ALL_TABLES_SQL),
     (sr.spec_database_usage, sr.SPEC_DATABASE_USAGE_SQL),
     (sr.table_lineage_edges, sr.TABLE_LINEAGE_EDGES_SQL),
     (sr.downstream_impact_closure, sr.DOWNSTREAM_IMPACT_CLOSURE_SQL),
