@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowbridge.functions.timeutil import utc_hour_start
-from rowbridge.operators import merge
+from rowbridge.operators.versioned import upsert_newest, with_version_columns
 from rowbridge.session import is_folder, read_text
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.sources.tables import table_path
 
-CHANGE_ORDER = ["changed_at", "change_id"]
-# Per-key version columns kept in a streamed mirror so older changes never win.
-VERSION_TS = "_applied_changed_at"
-VERSION_ID = "_applied_change_id"
-
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,51 +105,19 @@ def upsert_stream(stream: DataFrame, target: FileTable, key: str, checkpoint: st
                   stamp_column: str | None = None, trigger_once: bool = True):
     """Upsert each micro-batch into ``target`` by ``key``; a change older than one applied is ignored.
 
-    Each batch is reduced to its latest change per key (NULL keys rejected), then
-    kept only where it is newer than the version recorded in the target's
-    ``_applied_changed_at`` / ``_applied_change_id`` columns, then merged into
-    the data files holding those keys; other files are kept.  The merge and the
-    batch id commit together.
+    The merge and the batch id commit together.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         query = _query_id(spark, checkpoint, name)
         if _already_committed(spark, target, query, batch_id):
             return
-        version = target.current(spark)
-        current = target.read_version(spark, version)
-        latest = merge.latest_per_key(merge.reject_null_keys(batch, key), key, CHANGE_ORDER)
-        latest = latest.cache()
-        # One pass over the target's key and version columns gives the files to
-        # rewrite and the version already applied for each key of the batch.
-        seen = (current.select(key, VERSION_TS, VERSION_ID, F.col("_metadata.file_path").alias("_rb_file"))
-                .join(latest.select(key), on=key, how="left_semi")).cache()
-        try:
-            touched = sorted(FileTable.relative_file(r[0]) for r in seen.select("_rb_file").distinct().collect())
-            versions = seen.groupBy(key).agg(F.max(F.struct(VERSION_TS, VERSION_ID)).alias("_rb_v"))
-            newer = latest.join(versions, on=key, how="left").where(
-                F.col("_rb_v").isNull() | F.col(f"_rb_v.{VERSION_TS}").isNull()
-                | (F.struct(F.col("changed_at"), F.col("change_id")) > F.col("_rb_v"))).drop("_rb_v")
-            names = {n.lower() for n in current.columns}
-            supplied = newer.select(
-                *[F.col(c) for c in newer.columns if c.lower() in names],
-                F.col("changed_at").alias(VERSION_TS), F.col("change_id").alias(VERSION_ID))
-            aligned = merge.align_columns(supplied, current.schema)
-            part = target.read_files(spark, touched, current.schema)
-            merged = merge.upsert_frame(part, aligned, key, stamp_column=stamp_column, stamp=F.current_timestamp())
-            target.rewrite(spark, merged, touched, base=version, extra={"stream_query": query, "stream_batch": batch_id})
-        finally:
-            seen.unpersist()
-            latest.unpersist()
+        upsert_newest(spark, batch, target, key, stamp_column=stamp_column,
+                      extra={"stream_query": query, "stream_batch": batch_id})
 
     return _run(stream, checkpoint, handle, trigger_once)
 
 
-def with_version_columns(df: DataFrame) -> DataFrame:
-    """A mirror prepared for streamed upserts: empty version columns added."""
-    return df.withColumn(VERSION_TS, F.lit(None).cast("timestamp")).withColumn(VERSION_ID, F.lit(None).cast("long"))
-
-
 def hourly_branch_totals(stream: DataFrame, out_path: str, checkpoint: str, *, lateness: str = "2 hours",
                          trigger_once: bool = True):
     """Hourly entry count and amount per branch, with a watermark on posting time.
