@@ -8,7 +8,7 @@ readers, so filters and column pruning reach the database or the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,8 +77,8 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
     if strict and fmt == "parquet":
         try:
             stored = spark.read.option("mergeSchema", "true").format(fmt).load(path).schema
-        except SparkRuntimeException as exc:
-            if "MERGE_SCHEMA" not in (exc.getCondition() or ""):
+        except Py4JJavaError as exc:
+            if "CANNOT_MERGE_SCHEMAS" not in exc.java_exception.toString():
                 raise
             raise SchemaMismatch(f"extract files disagree on column types: {exc}") from exc
         by_name = {f.name.lower(): f.dataType for f in stored.fields}

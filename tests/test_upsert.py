@@ -234,3 +234,12 @@ def test_compact_keeps_rows_mark_and_stream_progress(spark, tmp_path):
     assert len(table.files(spark, entry)) == 1
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(i, f"r{i}") for i in range(5)]
     assert entry["mark"] == "2025-05-01T00:00:00+00:00" and table.last_stream_batch(spark, "q") == 4
+
+
+def test_missing_folder_is_not_a_schema_mismatch(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from rowbridge.sources import read_files
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_files(spark, str(tmp_path / "none"), "parquet", "a int")
