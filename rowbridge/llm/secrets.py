@@ -1,8 +1,9 @@
 """Find leaked credentials, and drop false positives with a random forest.
 
-Candidates are long tokens with digits.  The forest judges each by its length, how its
-characters alternate, how much of it is dictionary words, the path it was found under
-and the words beside it.  Everything runs as Spark expressions and Spark ML.
+Candidates are long tokens with digits, keys of known formats, and every value assigned
+to a credential keyword.  The forest judges each by its length, how its characters
+alternate, how much of it is dictionary words, the path it was found under and the
+words beside it.  Everything runs as Spark expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -17,9 +18,21 @@ from pyspark.sql import functions as F
 from rowbridge.llm.graph import stage
 from rowbridge.session import run_dir
 
-# A token of 16 or more credential characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
 KEYWORDS = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "credential", "bearer")
+# A name with a keyword in it, and what stands between it and its value.  Padded base64 is
+# no name.  The first condition only passes over ordinary words quickly.
+ASSIGNED = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_.-]*+[\"'`\]\\]{0,3}[ \t]*[:=>])(?![A-Za-z0-9+/]{20,}={1,2}(?:\s|$))(?i:[A-Za-z0-9+/_.=-]*?(?:" + "|".join(KEYWORDS) + r")[A-Za-z0-9_-]{0,40})"
+            r"[\"'`\]\\]{0,3}[ \t]*(?::=|=>|={1,3}|:|>)[ \t]*(?:\*\*[ \t]+)?(?i:(?:bearer|basic)[ \t]+)?")
+# A value in quotes, or up to a space, a closing tag or the next setting, less closing marks.
+VALUE = (r"(?:\"(?!\").*?(?<!\\)(?=\")|'(?!').*?(?<!\\)(?=')|`(?!`).*?(?=`)"
+         r"|[^\s\"'`<]\S*?(?=[\"'`.,;:)\]}>]{0,3}(?:\s|$)|</|[&;,][\"']?[A-Za-z0-9_.-]{1,40}[\"']?[=:]))")
+# Keys whose issuer marks them by their first characters.
+KNOWN = (r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{20,}|github_pat_[A-Za-z0-9_]{20,}|glpat-[A-Za-z0-9_-]{16,}|xox[a-z]-[A-Za-z0-9-]{10,}"
+         r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|sk-(?:(?:ant|proj)-[A-Za-z0-9_-]{20,}|[A-Za-z0-9]{20,})|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{30,}|hf_[A-Za-z0-9]{30,}"
+         r"|SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*)")
+# A token of 16 or more credential characters with a digit among them.
+LONG = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{ASSIGNED}{VALUE}|{KNOWN}|{LONG})"
 # Words that ordinary names, paths and placeholders are made of.
 DICTIONARY = (
     "about", "access", "account", "admin", "article", "author", "build", "cache", "change", "client", "code", "commit", "common", "config", "content", "copy",
@@ -32,21 +45,23 @@ DICTIONARY = (
 # Labelled findings that the forest is trained on at most.
 MAX_FINDINGS = 1 << 15
 TREES, DEPTH, SEED = 40, 8, 5
-FEATURES = ("f_length", "f_changes", "f_upper", "f_digits", "f_hex", "f_symbols", "f_dictionary", "f_path_depth", "f_path_test", "f_keyword", "f_assigned", "f_quoted", "f_word_before", "f_word_after")
+FEATURES = ("f_length", "f_changes", "f_upper", "f_digits", "f_hex", "f_symbols", "f_known", "f_dictionary", "f_path_depth", "f_path_test", "f_keyword", "f_assigned", "f_quoted", "f_word_before", "f_word_after")
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every candidate of every text: ``doc_id``, ``place`` in the text from 0, ``path``, ``before``, ``token``, ``after``.
 
-    ``before`` and ``after`` are up to 40 characters beside it.  Null and empty texts
-    have none.
+    ``before`` and ``after`` are up to 40 characters beside it.  A value assigned to a
+    keyword is a token without its name and quotes.  Null and empty texts have none.
     """
     text = F.col(text_col)
     found = docs.where(text.rlike(CANDIDATE)).select(
         F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("tokens"),
         F.transform(F.split(text, CANDIDATE, -1), lambda g: F.struct(F.left(g, F.lit(40)).alias("head"), F.right(g, F.lit(40)).alias("tail"))).alias("gaps"))
-    at = found.select("doc_id", "path", "gaps", F.posexplode("tokens").alias("place", "token"))
-    return at.select("doc_id", "place", "path", F.col("gaps")[F.col("place")]["tail"].alias("before"), "token", F.col("gaps")[F.col("place") + 1]["head"].alias("after"))
+    at = found.select("doc_id", "path", "gaps", F.posexplode("tokens").alias("place", "match"))
+    named = at.withColumn("name", F.regexp_extract("match", f"^({ASSIGNED}[\"'`]?)(?=.)", 1))
+    before = F.right(F.concat(F.col("gaps")[F.col("place")]["tail"], "name"), F.lit(40))
+    return named.select("doc_id", "place", "path", before.alias("before"), F.substr("match", F.length("name") + 1).alias("token"), F.col("gaps")[F.col("place") + 1]["head"].alias("after"))
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -63,10 +78,10 @@ def with_features(candidates: DataFrame) -> DataFrame:
     change = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     values = {
         "f_length": F.length(value), "f_changes": _share(value, change), "f_upper": _share(value, "[A-Z]"), "f_digits": _share(value, "[0-9]"),
-        "f_hex": value.rlike("^[0-9a-f]+$"), "f_symbols": _share(value, "[+/_=-]"),
+        "f_hex": value.rlike("^[0-9a-f]+$"), "f_symbols": _share(value, "[^A-Za-z0-9]"), "f_known": value.rlike(KNOWN),
         "f_dictionary": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / F.length(value),
         "f_path_depth": F.regexp_count(path, F.lit("/")), "f_path_test": F.lower(path).rlike("test|example|sample|doc|mock"),
-        "f_keyword": named.rlike(f"({'|'.join(KEYWORDS)})[^a-z]{{0,5}}$"), "f_assigned": named.rlike(r"[=:]\s*[\"']?$"), "f_quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
+        "f_keyword": named.rlike(f"({'|'.join(KEYWORDS)})[^a-z]{{0,8}}$"), "f_assigned": named.rlike(r"[=:>][\s*]*((bearer|basic)\s+)?[\"'`]?$"), "f_quoted": before.rlike("[\"'`]$") & after.rlike("^[\"'`]"),
         "f_word_before": F.length(F.regexp_extract(before, r"(\S*)\s*$", 1)), "f_word_after": F.length(F.regexp_extract(after, r"^\s*(\S*)", 1)),
     }
     return candidates.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in values.items()})
