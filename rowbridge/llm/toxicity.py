@@ -17,17 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowbridge.llm.graph import stage
 from rowbridge.llm.learning import MAX_LABELLED, fit_logistic, fold, labelled_sample, sigmoid
 from rowbridge.llm.texts import LOWER, WORD_BYTES, VALUE, Rolling, annotate, fresh_name, slices, word_spans
 from rowbridge.sources.tables import load
 
-# Words and word beginnings are counted in this many hash buckets.
-BUCKETS = 1 << 18
-BLOCKS = 32
 STEM_BYTES = 5
 # Cost of every word in a segment, so that a few words without a lean end it.
 WORD_COST = 1.0
-# Pseudo-counts: of any bucket, and of all buckets in proportion to the corpus.
+# Pseudo-counts: of any word, and of all words in proportion to the corpus.
 PRIOR, CORPUS_PRIOR = 0.5, 1000.0
 # Standard errors that a word's log-odds must stand above zero.
 CAUTION = 1.96
@@ -38,62 +36,73 @@ SEGMENT = T.ArrayType(T.StructType([T.StructField("word", T.LongType()), T.Struc
 
 
 class ToxicityModel(NamedTuple):
-    scores: np.ndarray  # by bucket
+    words: np.ndarray  # rising hashes of the words and word beginnings that lean to a side
+    scores: np.ndarray  # of these; all others score 0
     chance: float  # log of the expected number of clean segments per word above score 0
     scale: np.ndarray  # logistic weights of the score above chance
 
 
-def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each word and of its beginning, and each text's first word."""
+def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word and of its beginning, and each text's first word."""
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, WORD_BYTES)
     rolling = Rolling(VALUE[data])
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    # An added constant keeps a short word apart from a longer word's beginning.
+    # Other constants keep a short word apart from a longer word's beginning.
     stems = rolling(starts, np.minimum(starts + STEM_BYTES, ends)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
-    return (rolling(starts, ends) >> shift).astype(np.int64), (stems >> shift).astype(np.int64), first
+    return rolling(starts, ends).view(np.int64), stems.view(np.int64), first
 
 
-def _count_words(docs: DataFrame) -> np.ndarray:
-    """By bucket: toxic documents, clean documents, and occurrences in the corpus."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """By hash ``word``: ``toxic`` documents, ``clean`` documents, and occurrences ``n`` in the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, BUCKETS), np.int64)
         for batch in batches:
             labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
             for row, data, offsets in slices(batch.column(0)):
-                words, stems, first = _buckets(data, offsets)
-                both = np.concatenate([words, stems])
-                sums[2] += np.bincount(both, minlength=BUCKETS)
+                words, stems, first = _hashes(data, offsets)
+                keys, at = np.unique(np.concatenate([words, stems]), return_inverse=True)
+                if not len(keys):
+                    continue
                 label = np.tile(np.repeat(labels[row : row + len(first) - 1], np.diff(first)), 2)
                 doc = np.tile(np.repeat(np.arange(len(first) - 1), np.diff(first)), 2)
-                for at, value in enumerate((1, 0)):
-                    chosen = label == value
-                    sums[at] += np.bincount(np.unique(doc[chosen] * BUCKETS + both[chosen]) % BUCKETS, minlength=BUCKETS)
-        parts = np.split(sums, BLOCKS, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], names=["block", "counts"])
+                sums = [np.bincount(np.unique(doc[label == value] * len(keys) + at[label == value]) % len(keys), minlength=len(keys)) for value in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sums, np.bincount(at))], names=["word", "toxic", "clean", "n"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    rows = docs.mapInArrow(count, "word long, toxic long, clean long, n long")
+    return rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "n")])
 
-    schema = "block int, counts binary"
-    rows = docs.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()  # BLOCKS rows, whatever the corpus
-    if not rows:
-        return np.zeros((3, BUCKETS), np.int64)
-    return np.concatenate([np.frombuffer(r.counts, np.int64).reshape(3, -1) for r in sorted(rows, key=lambda r: r.block)], axis=1)
 
-
-def word_scores(counts: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Cautious log-odds of each bucket: the estimate less its sampling error."""
+def word_scores(counts: np.ndarray, n_words: int, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Cautious log-odds of each word: the estimate less its sampling error."""
     toxic, clean, corpus = counts.astype(float)
-    prior = PRIOR + CORPUS_PRIOR * corpus / max(corpus.sum(), 1)
+    prior = PRIOR + CORPUS_PRIOR * corpus / max(n_words, 1)
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (n_toxic + 1)) - np.log(b / (n_clean + 1))
     error = CAUTION * np.sqrt(1 / a + 1 / b)
     return np.sign(odds) * np.maximum(np.abs(odds) - error, 0)
 
 
+def _leaning_words(docs: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising hashes and scores of all words whose score is not 0."""
+    counts = stage(_count_words(docs))
+    n_words = counts.agg(F.sum("n")).first()[0] or 0
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = word_scores(np.array([batch.column(i).to_numpy() for i in (1, 2, 3)]), n_words, n_toxic, n_clean)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["word", "score"]).filter(pa.array(scores != 0))
+
+    found = counts.mapInArrow(score, "word long, score double").toPandas().sort_values("word")
+    return found["word"].to_numpy(np.int64), found["score"].to_numpy(float)
+
+
+def _look_up(words: np.ndarray, scores: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    if not len(words):
+        return np.zeros(len(sought))
+    at = np.minimum(np.searchsorted(words, sought), len(words) - 1)
+    return np.where(words[at] == sought, scores[at], 0.0)
+
+
 def maximal_segments(places: list, scores: list, cost: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments: first place, last place, total.
 
@@ -119,11 +128,11 @@ def maximal_segments(places: list, scores: list, cost: float) -> list[tuple[int,
     return [(a, b, after - before) for a, b, before, after, _ in stack]
 
 
-def _scan(scores: np.ndarray, column: pa.Array) -> Iterator[tuple[int, list]]:
+def _scan(leaning: np.ndarray, scores: np.ndarray, column: pa.Array) -> Iterator[tuple[int, list]]:
     """Word count and maximal segments of every text."""
     for _, data, offsets in slices(column):
-        words, stems, first = _buckets(data, offsets)
-        gain = scores[words] + scores[stems]
+        words, stems, first = _hashes(data, offsets)
+        gain = _look_up(leaning, scores, words) + _look_up(leaning, scores, stems)
         high = np.flatnonzero(gain > WORD_COST)
         edges = np.searchsorted(high, first)
         for doc in range(len(first) - 1):
@@ -150,23 +159,23 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", tex
     joined = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
         F.broadcast(sample.select(F.col(id_col).alias("doc_id"), "label", "fits")), "doc_id", "left")
     sizes = dict(sample.where("fits").groupBy("label").count().collect())
-    scores = word_scores(_count_words(joined.select("text", F.when(F.col("fits"), F.col("label")).alias("label"))), sizes.get(1, 0), sizes.get(0, 0))
+    words, scores = _leaning_words(joined.select("text", F.when(F.col("fits"), F.col("label")).alias("label")), sizes.get(1, 0), sizes.get(0, 0))
 
     def examine(column: pa.Array) -> list:
-        found = list(_scan(scores, column))
+        found = list(_scan(words, scores, column))
         return [[n for n, _ in found], [[t for *_, t in s] for _, s in found]]
 
     added = [T.StructField("n", T.LongType()), T.StructField("totals", T.ArrayType(T.DoubleType()))]
     aside = annotate(joined.where(~F.col("fits")).select("text", "label"), "text", added, examine).select("label", "n", "totals").toPandas()
     n, label = aside["n"].to_numpy(float), aside["label"].to_numpy(float)
     if len(set(label)) < 2:
-        return ToxicityModel(scores, 0.0, np.array([1.0, -6.0]))
+        return ToxicityModel(words, scores, 0.0, np.array([1.0, -6.0]))
     clean = label == 0
     # Maximum likelihood for P(top < s) = exp(-K n e**-s), the law of log-likelihood segments.
     top = np.array([max(t, default=0.0) for t in aside["totals"]])
     chance = float(np.log(clean.sum() / ((n[clean] + 1) * np.exp(-top[clean])).sum()))
     x = np.array([_above_chance(k, list(t), chance) for k, t in zip(n, aside["totals"])])
-    return ToxicityModel(scores, chance, fit_logistic(np.clip(x, -MOST, MOST)[:, None], label, ridge=0.1))
+    return ToxicityModel(words, scores, chance, fit_logistic(np.clip(x, -MOST, MOST)[:, None], label, ridge=0.1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> tuple[DataFrame, str, str]:
@@ -177,11 +186,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     lowest score of a text of their length.
     """
     names = fresh_name(docs, "toxicity"), fresh_name(docs, "passages")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # BUCKETS numbers
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # words that lean to a side
 
     def compute(column: pa.Array) -> list:
         m = ToxicityModel(*shared.value)
-        found = list(_scan(m.scores, column))
+        found = list(_scan(m.words, m.scores, column))
         x = np.clip([_above_chance(n, [t for *_, t in s], m.chance) for n, s in found], -MOST, MOST)
         keep = [[{"word": a, "n_words": b - a + 1, "score": t} for a, b, t in s if t > m.chance + np.log(n + 1)] for n, s in found]
         return [sigmoid(x * m.scale[0] + m.scale[1]), keep]
