@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -58,6 +59,33 @@ def read_vocabularies(folder: str | None = None) -> Vocabularies:
         return Vocabularies({bytes(map(letters.__getitem__, t)): i for t, i in stored["model"]["vocab"].items() if t not in special}, f.read())
 
 
+class Windows(dict):
+    """Number of each window, by its two tuples of token ids; a new one is aligned when it is looked up."""
+
+    def __init__(self, lengths: tuple[list[int], list[int]]):
+        super().__init__()
+        self.lengths, self.n_second = lengths, len(lengths[1])
+        self.texts: list[str] = []
+        self.links, self.first = array("q"), array("q", [0])
+
+    def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
+        (a, b), (length_a, length_b) = key, self.lengths
+        groups, i, j, m, end_a, end_b = [], 0, 0, 0, 0, 0
+        for k, token in enumerate(a, 1):
+            end_a += length_a[token]
+            while end_b < end_a:
+                end_b += length_b[b[m]]
+                m += 1
+            if end_a == end_b:
+                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                self.links.append(token * self.n_second + b[m - 1])
+                i, j = k, m
+        self.texts.append(";".join(groups))
+        self.first.append(len(self.links))
+        self[key] = number = len(self.texts) - 1
+        return number
+
+
 class Aligner:
     """Both tokenizers and the windows aligned so far, inside one task."""
 
@@ -79,10 +107,7 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple, int] = {}
-        self.texts: list[str] = []
-        self.links: list[int] = []
-        self.first: list[int] = [0]
+        self.known = Windows(tuple(x.tolist() for x in self.lengths))
 
     def tokenize(self, text: str | None) -> tuple[list[int], list[int]] | None:
         """Token ids of a space and the text, or None if either's tokens spell something else."""
@@ -99,21 +124,6 @@ class Aligner:
         whole = (" " + text).encode()
         return both if all(b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in zip(self.tokens, both)) else None
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """Number of the window in the store, aligned if it is new."""
-        ends = [np.cumsum(lengths[list(ids)]) for lengths, ids in zip(self.lengths, (a, b))]
-        shared = np.intersect1d(*ends)
-        cuts = [np.searchsorted(e, shared) + 1 for e in ends]
-        groups, i, j = [], 0, 0
-        for k, m in zip(*(c.tolist() for c in cuts)):
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            self.links.append(a[k - 1] * len(self.tokens[1]) + b[m - 1])
-            i, j = k, m
-        self.texts.append(";".join(groups))
-        self.first.append(len(self.links))
-        self.known[a, b] = len(self.texts) - 1
-        return len(self.texts) - 1
-
     def align(self, texts: list[str | None]) -> tuple:
         """Per text: numbers of tokens and groups, groups as text, linked id pairs and how often each occurs."""
         if len(self.known) > REMEMBERED:
@@ -128,18 +138,15 @@ class Aligner:
         anchors = np.intersect1d(*(b[s[f]] for b, s, f in zip(begins, self.spaced, flat)), assume_unique=True)
         cuts = [np.append(np.searchsorted(b, anchors), len(b)).tolist() for b in begins]
         a, b, known = tuple(ids[0]), tuple(ids[1]), self.known
-        found = []
-        for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-            number = known.get((a[i:k], b[j:m]))
-            found.append(self.window(a[i:k], b[j:m]) if number is None else number)
+        found = [known[a[i:k], b[j:m]] for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
         edges = np.searchsorted(cuts[0][:-1], np.concatenate([[0], np.cumsum(n[0])]))
-        windows, first, links = np.array(found, np.int64), np.array(self.first), np.array(self.links, np.int64)
+        windows, first, links = np.array(found, np.int64), np.array(known.first), np.array(known.links)
         counts = first[windows + 1] - first[windows]
         per_text = np.diff(np.concatenate([[0], np.cumsum(counts)])[edges])
         size = len(self.tokens[0]) * len(self.tokens[1])
         keys, times = np.unique(links[ranges(first[windows], counts)] + np.repeat(np.arange(len(texts)), per_text) * size, return_counts=True)
         offsets = np.searchsorted(keys, np.arange(len(texts) + 1) * size)
-        groups = [";".join(map(self.texts.__getitem__, found[i:j])) for i, j in zip(edges, edges[1:])]
+        groups = [";".join(map(known.texts.__getitem__, found[i:j])) for i, j in zip(edges, edges[1:])]
         return n[0], n[1], per_text, groups, keys % size, times, offsets
 
 

@@ -89,14 +89,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 share: float = SHARE, repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS) -> tuple[DataFrame, DataFrame]:
     """Which words of which documents the mix takes.
 
-    Returns the documents (``key``, ``doc_id``, ``size`` in words, ``source_size``,
+    Returns the documents (``key``, ``same``, ``doc_id``, ``size`` in words, ``source_size``,
     ``target``) and the pieces drawn (``key``, ``from_word``, ``n_words``, ``copy``,
-    ``shard``, ``place``).  A null source is a source of its own, the last.  Null and empty
+    ``shard``, ``place``).  Every row has a ``key`` of its own; rows equal in id and text have the
+    same ``same``, and each gets its own pieces.  A null source is a source of its own, the last.  Null and empty
     texts have no words and no pieces.  One row per source passes through the driver.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    rows = stage(docs.select(key.alias("key"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size")))
+    same = F.xxhash64(F.col(id_col), F.col(text_col))
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("key"), same.alias("same"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size")))
     sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
     targets = source_targets(sizes, weights, share, repeats)
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark = docs.sparkSession
     numbered = spark.createDataFrame([(i, r["source"], r["size"], t) for i, (r, t) in enumerate(zip(sources, targets))], "source_no long, name string, source_size long, target double")
     rows = rows.join(numbered, rows["source"].eqNullSafe(numbered["name"])).drop("name", "source")
-    placed = running_total(rows.where("size > 0"), "source_no", ["doc_id", "key"], "size", "start")
+    placed = running_total(rows.where("size > 0"), "source_no", ["doc_id", "same"], "size", "start", "key")
     ends = F.col("start") + F.col("size")
     cut = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((ends - 1) / block_words)))).select(
         "key", "source_no", "block", (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("from_word"),
@@ -118,12 +119,15 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix as documents: one row for each time that words of a document are taken.
 
     A row has the document's columns, its text cut to the words taken (whole if all are)
-    and ``length_col``, where there is one, set to the new length.  Rows that are equal in
-    id and text share what is drawn for either.
+    and ``length_col``, where there is one, set to the new length.  Of rows that are equal in
+    id and text, one lends its other columns to what is drawn for all of them.
     """
-    _, drawn = mix_sources(docs, id_col, text_col, source_col)
+    rows, drawn = mix_sources(docs, id_col, text_col, source_col)
     key, pieces = fresh_name(docs, "_key"), fresh_name(docs, "_pieces")
-    taken = drawn.groupBy("key", "copy").agg(F.array_sort(F.collect_set(F.struct("from_word", "n_words"))).alias(pieces)).select(F.col("key").alias(key), pieces)
+    taken = drawn.groupBy("key", "copy").agg(F.array_sort(F.collect_set(F.struct("from_word", "n_words"))).alias(pieces))
+    taken = taken.join(rows.select("key", "same"), "key").select(F.col("same").alias(key), pieces)
+    if not rows.groupBy("same").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates([id_col, text_col])
     joined = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col))).join(taken, key).drop(key)
     at, last = joined.columns.index(text_col), len(joined.columns) - 1
 

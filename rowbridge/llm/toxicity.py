@@ -1,7 +1,7 @@
 """Find toxic passages, and score documents by them.
 
 Every word has a log-odds score: how much more often toxic documents use it than
-others, with a Dirichlet prior from the word counts of the whole corpus.  One linear
+others, with a Dirichlet prior from the documents of the whole corpus.  One linear
 scan finds all maximal segments of high total score.  A segment's score is judged by
 the extreme-value distribution that segments of clean texts of that length follow.
 """
@@ -25,8 +25,9 @@ from rowbridge.sources.tables import load
 STEM_BYTES = 5
 # Cost of every word in a segment, so that a few words without a lean end it.
 WORD_COST = 1.0
-# Pseudo-counts: of any word, and of all words in proportion to the corpus.
-PRIOR, CORPUS_PRIOR = 0.5, 1000.0
+# Documents that hold a word besides those counted, over both classes: for any word, and as
+# often as the corpus holds it.
+PRIOR, CORPUS_PRIOR = 1.0, 20.0
 # Standard errors that a word's log-odds must stand above zero.
 CAUTION = 1.96
 # Standing beyond this says no more.
@@ -53,7 +54,7 @@ def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
-    """By hash ``word``: ``toxic`` documents, ``clean`` documents, and occurrences ``n`` in the corpus."""
+    """By hash ``word``: ``toxic`` documents, ``clean`` documents, and documents ``n`` of the corpus that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,18 +66,22 @@ def _count_words(docs: DataFrame) -> DataFrame:
                     continue
                 label = np.tile(np.repeat(labels[row : row + len(first) - 1], np.diff(first)), 2)
                 doc = np.tile(np.repeat(np.arange(len(first) - 1), np.diff(first)), 2)
-                sums = [np.bincount(np.unique(doc[label == value] * len(keys) + at[label == value]) % len(keys), minlength=len(keys)) for value in (1, 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sums, np.bincount(at))], names=["word", "toxic", "clean", "n"])
+                sums = [np.bincount(np.unique(doc[of] * len(keys) + at[of]) % len(keys), minlength=len(keys)) for of in (label == 1, label == 0, slice(None))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sums)], names=["word", "toxic", "clean", "n"])
 
     rows = docs.mapInArrow(count, "word long, toxic long, clean long, n long")
     return rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "n")])
 
 
-def word_scores(counts: np.ndarray, n_words: int, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Cautious log-odds of each word: the estimate less its sampling error."""
+def word_scores(counts: np.ndarray, n_docs: int, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Cautious log-odds of each word: the estimate less its sampling error.
+
+    The prior is dealt to the classes by their size, so a word that no labelled document holds
+    leans to neither, however rare one class is.
+    """
     toxic, clean, corpus = counts.astype(float)
-    prior = PRIOR + CORPUS_PRIOR * corpus / max(n_words, 1)
-    a, b = toxic + prior, clean + prior
+    prior = (PRIOR + CORPUS_PRIOR * corpus / max(n_docs, 1)) / (n_toxic + n_clean + 2)
+    a, b = toxic + prior * (n_toxic + 1), clean + prior * (n_clean + 1)
     odds = np.log(a / (n_toxic + 1)) - np.log(b / (n_clean + 1))
     error = CAUTION * np.sqrt(1 / a + 1 / b)
     return np.sign(odds) * np.maximum(np.abs(odds) - error, 0)
@@ -85,11 +90,11 @@ def word_scores(counts: np.ndarray, n_words: int, n_toxic: int, n_clean: int) ->
 def _leaning_words(docs: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
     """Rising hashes and scores of all words whose score is not 0."""
     counts = stage(_count_words(docs))
-    n_words = counts.agg(F.sum("n")).first()[0] or 0
+    n_docs = docs.count()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = word_scores(np.array([batch.column(i).to_numpy() for i in (1, 2, 3)]), n_words, n_toxic, n_clean)
+            scores = word_scores(np.array([batch.column(i).to_numpy() for i in (1, 2, 3)]), n_docs, n_toxic, n_clean)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["word", "score"]).filter(pa.array(scores != 0))
 
     found = counts.mapInArrow(score, "word long, score double").toPandas().sort_values("word")
@@ -103,41 +108,39 @@ def _look_up(words: np.ndarray, scores: np.ndarray, sought: np.ndarray) -> np.nd
     return np.where(words[at] == sought, scores[at], 0.0)
 
 
-def maximal_segments(places: list, scores: list, cost: float) -> list[tuple[int, int, float]]:
+def maximal_segments(places: list, before: list, after: list) -> list[tuple[int, int, float]]:
     """All maximal scoring segments: first place, last place, total.
 
-    ``scores`` are the positive scores at rising ``places``; every place costs ``cost``
-    besides.  Each positive score is pushed once and linked to the nearest segment that
+    The lists hold the rising places with positive scores and the running total of all scores
+    before and after each.  Every place is pushed once and linked to the nearest segment that
     starts lower, so the scan is linear.
     """
     stack: list[tuple] = []  # first place, last place, total before, total after, link
-    added = 0.0
-    for place, score in zip(places, scores):
-        first, before = place, added - cost * place
-        added += score
-        after = added - cost * (place + 1)
+    for place, low, high in zip(places, before, after):
+        first = place
         while True:
             link = len(stack) - 1
-            while link >= 0 and stack[link][2] >= before:
+            while link >= 0 and stack[link][2] >= low:
                 link = stack[link][4]
-            if link < 0 or stack[link][3] >= after:
-                stack.append((first, place, before, after, link))
+            if link < 0 or stack[link][3] >= high:
+                stack.append((first, place, low, high, link))
                 break
-            first, before = stack[link][0], stack[link][2]
+            first, low = stack[link][0], stack[link][2]
             del stack[link:]
-    return [(a, b, after - before) for a, b, before, after, _ in stack]
+    return [(a, b, high - low) for a, b, low, high, _ in stack]
 
 
 def _scan(leaning: np.ndarray, scores: np.ndarray, column: pa.Array) -> Iterator[tuple[int, list]]:
-    """Word count and maximal segments of every text."""
+    """Word count and maximal segments of every text; every word's score counts in the totals."""
     for _, data, offsets in slices(column):
         words, stems, first = _hashes(data, offsets)
-        gain = _look_up(leaning, scores, words) + _look_up(leaning, scores, stems)
-        high = np.flatnonzero(gain > WORD_COST)
+        gain = _look_up(leaning, scores, words) + _look_up(leaning, scores, stems) - WORD_COST
+        high = np.flatnonzero(gain > 0)
         edges = np.searchsorted(high, first)
+        after = np.cumsum(gain)
         for doc in range(len(first) - 1):
             at = high[edges[doc] : edges[doc + 1]]
-            yield int(first[doc + 1] - first[doc]), maximal_segments((at - first[doc]).tolist(), gain[at].tolist(), WORD_COST) if len(at) else []
+            yield int(first[doc + 1] - first[doc]), maximal_segments((at - first[doc]).tolist(), (after[at] - gain[at]).tolist(), after[at].tolist()) if len(at) else []
 
 
 def _above_chance(n_words: int, totals: list[float], chance: float) -> float:

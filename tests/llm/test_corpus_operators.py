@@ -110,6 +110,16 @@ def test_mix_takes_words_near_target_and_cuts_texts(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    words = " ".join(f"w{i}" for i in range(320))
+    docs = frame(spark, [(1, words, "a"), (1, words, "a"), (2, "b " * 4000, "b")])
+    found, drawn = mixing.mix_sources(docs)
+    taken = found.join(drawn.groupBy("key").agg(F.sum("n_words").alias("taken")), "key").where("doc_id = 1").collect()
+    assert len(taken) == 2 and all(0 < r.taken <= 640 for r in taken)
+    mixed = [r.text.split() for r in mixing.mixed_documents(docs).where("doc_id = 1").collect()]
+    assert sum(map(len, mixed)) == sum(r.taken for r in taken)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(12)
     base = rng.normal(size=(60, 16))
