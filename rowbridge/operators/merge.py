@@ -81,6 +81,17 @@ def classify(latest: DataFrame, target: DataFrame, key: str, target_key: str | N
     )
 
 
+def collated(kind: T.DataType | None) -> bool:
+    """Whether values of this type can be equal without being the same text."""
+    return isinstance(kind, T.StringType) and not kind.isUTF8BinaryCollation()
+
+
+def declared_default(f: T.StructField) -> Column:
+    """What a new row holds in a column that its input lacks: the declared default, or NULL."""
+    sql = f.metadata.get("CURRENT_DEFAULT")
+    return (F.lit(None) if sql is None else F.expr(sql)).cast(f.dataType)
+
+
 def check_key_cast(df: DataFrame, key: str, target_type: T.DataType) -> DataFrame:
     """Cast the key to the target's key type, failing the job if a value would change.
 
@@ -91,6 +102,8 @@ def check_key_cast(df: DataFrame, key: str, target_type: T.DataType) -> DataFram
     source_type = df.schema[key].dataType
     if source_type == target_type:
         return df
+    if isinstance(source_type, T.StringType) and isinstance(target_type, T.StringType):
+        return df.withColumn(key, F.col(key).cast(target_type))  # another collation, the same text
     cast = F.col(key).try_cast(target_type)
     back = cast.try_cast(source_type)
     changed = F.col(key).isNotNull() & (cast.isNull() | ~back.eqNullSafe(F.col(key)))
@@ -107,7 +120,7 @@ def align_columns(df: DataFrame, target_schema: T.StructType, *, fill_missing: b
 
     Unknown input columns raise ``ValueError`` naming them.  Target columns the input
     lacks are left out (they take their defaults on insert and are untouched on
-    update), or added as typed NULLs when ``fill_missing`` is set.
+    update), or added with their declared defaults when ``fill_missing`` is set.
     """
     names = [f.name for f in target_schema.fields]
     unknown, picked = [], {}
@@ -125,7 +138,7 @@ def align_columns(df: DataFrame, target_schema: T.StructType, *, fill_missing: b
             c = F.col(picked[f.name])
             cols.append((c if source == f.dataType else c.cast(f.dataType)).alias(f.name))
         elif fill_missing:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(declared_default(f).alias(f.name))
     return df.select(cols)
 
 
@@ -168,8 +181,9 @@ def upsert_frame(
 
     ``latest`` must already be aligned to the target's column names.  Matching
     target rows get every supplied column replaced, NULLs included; other columns
-    keep their values.  Unmatched input rows are added with the other columns
-    NULL.  ``stamp_column`` (a target column) is set to ``stamp`` on every touched
+    keep their values.  Where the key's collation ignores case, matching rows take the
+    input's spelling of it.  Unmatched input rows are added with the declared defaults
+    (NULL if none) in the other columns.  ``stamp_column`` (a target column) is set to ``stamp`` on every touched
     row.  With ``with_flags`` the result also carries boolean ``_rb_matched`` and
     ``_rb_inserted`` columns for counting.
     """
@@ -178,6 +192,7 @@ def upsert_frame(
     supplied = [resolve(target.columns, c) for c in latest.columns if c != lkey]
     src = latest.select(
         F.col(lkey).alias(tkey),
+        F.col(lkey).alias(f"_rb_s_{tkey}"),
         *[F.col(c).alias(f"_rb_s_{resolve(target.columns, c)}") for c in latest.columns if c != lkey],
         F.lit(True).alias("_rb_s"),
     )
@@ -191,14 +206,12 @@ def upsert_frame(
     out = []
     for f in target.schema.fields:
         c = f.name
-        if c == tkey:
-            out.append(F.col(tkey))
-        elif c in supplied:
+        if c in supplied or (c == tkey and collated(f.dataType)):
             out.append(F.when(touched, F.col(f"_rb_s_{c}")).otherwise(F.col(c)).cast(f.dataType).alias(c))
         elif c == stamp_name:
             out.append(F.when(touched, stamp).otherwise(F.col(c)).cast(f.dataType).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(F.col(c))  # the key, too: matching keys are the same
     if with_flags:
         out += [touched.alias(MATCHED), F.lit(False).alias(INSERTED)]
     # New keys: input rows whose key the target lacks (target keys are
@@ -215,7 +228,7 @@ def upsert_frame(
         elif c == stamp_name:
             ins.append(stamp.cast(f.dataType).alias(c))
         else:
-            ins.append(F.lit(None).cast(f.dataType).alias(c))
+            ins.append(declared_default(f).alias(c))
     if with_flags:
         ins += [F.lit(False).alias(MATCHED), F.lit(True).alias(INSERTED)]
     return updated.select(out).unionByName(fresh.select(ins))

@@ -37,20 +37,20 @@ def _parquet_reader(path: str, name: str) -> ReaderSpec:
     return ReaderSpec(path=path, name=name, format="parquet")
 
 
-def region_refresh_job(ledger: str, accounts: str, branches: str, target: str, region: str) -> JobSpec:
+def region_refresh_job(ledger: str, accounts: str, branches: str, target: dict[str, str], region: str) -> JobSpec:
     """Refresh the summary at ``target`` with the accounts of ``region`` (upsert by account_id)."""
     return JobSpec(
         readers=[_parquet_reader(ledger, "ledger_entries"), _parquet_reader(accounts, "accounts"),
                  _parquet_reader(branches, "branches")],
         transform=TransformSpec(sql=REGION_SUMMARY_SQL.format(region=region.replace("'", "''")), explain=False),
-        writer=WriterSpec(path=target, save_mode="update", update_unique_key="account_id"),
+        writer=WriterSpec(**target, save_mode="update", update_unique_key="account_id"),
     )
 
 
-def summary_before_job(ledger: str, target: str, cutoff_utc: str) -> JobSpec:
+def summary_before_job(ledger: str, target: dict[str, str], cutoff_utc: str) -> JobSpec:
     """Build the summary at ``target`` from entries posted before ``cutoff_utc`` (ISO, UTC)."""
     return JobSpec(
         readers=[_parquet_reader(ledger, "ledger_entries")],
         transform=TransformSpec(sql=SUMMARY_BEFORE_SQL.format(cutoff=cutoff_utc), explain=False),
-        writer=WriterSpec(path=target, save_mode="overwrite"),
+        writer=WriterSpec(**target, save_mode="overwrite"),
     )

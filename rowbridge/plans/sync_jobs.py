@@ -19,6 +19,7 @@ from rowbridge.operators.merge import align_columns
 from rowbridge.plans.job import apply_transform, run_job
 from rowbridge.session import run_dir
 from rowbridge.sinks import read_target
+from rowbridge.sinks.catalog import new_table
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.sources import read_files, register_sources
 from rowbridge.sources.tables import table_path
@@ -35,9 +36,9 @@ def copy_accounts_table(spark: SparkSession, data_dir: str, work_dir: str | None
     The job names a second source (branches); with no SQL step only the first
     source is written.
     """
-    target = f"{work_dir or run_dir(spark, 'copy')}/accounts_copy"
+    target = new_table(spark, "accounts_copy", work_dir)
     spec = JobSpec(readers=[parquet_reader(data_dir, "accounts"), parquet_reader(data_dir, "branches")],
-                   writer=WriterSpec(path=target, save_mode="append"))
+                   writer=WriterSpec(**target, save_mode="append"))
     run_job(spark, spec)
     return read_target(spark, spec.writer)
 
@@ -118,10 +119,10 @@ def scan_cached_reversal_pairs(spark: SparkSession, data_dir: str, work_dir: str
     The cache is released when the job ends, so the pairs are committed to a
     target first and read back from there.
     """
-    target = f"{work_dir or run_dir(spark, 'reversals')}/reversal_pairs"
+    target = new_table(spark, "reversal_pairs", work_dir)
     spec = JobSpec(readers=[parquet_reader(data_dir, "ledger_entries", cache=True, schema=REVERSAL_PAIRS_COLUMNS)],
                    transform=TransformSpec(sql=REVERSAL_PAIRS_SQL, explain=False),
-                   writer=WriterSpec(path=target, save_mode="errorifexists"))
+                   writer=WriterSpec(**target, save_mode="errorifexists"))
     run_job(spark, spec)
     return read_target(spark, spec.writer)
 

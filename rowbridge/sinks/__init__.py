@@ -1,7 +1,8 @@
 """Write a DataFrame to a target in one of the five save modes.
 
-``write_table(spark, df, writer)`` loads a JDBC table (``writer.url``) or a
-warehouse file table (``writer.path``) and returns a ``WriteResult`` with the
+``write_table(spark, df, writer)`` loads a JDBC table (``writer.url``), a table of
+the session's catalog (``writer.db_table`` without ``url``) or a folder of files with
+a commit log (only ``writer.path``), and returns a ``WriteResult`` with the
 row counts of the run.  Modes:
 
 * ``append``        add every row, keeping duplicates; an existing target is
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from rowbridge.operators import merge
 from rowbridge.session import shared_dir
-from rowbridge.sinks import jdbc
+from rowbridge.sinks import catalog, jdbc
 from rowbridge.sinks.filetable import FileTable
 from rowbridge.spec import WriterSpec
 
@@ -60,13 +61,15 @@ class WriteResult:
 
 
 def target_name(w: WriterSpec) -> str:
+    if catalog.is_catalog_table(w):
+        return w.db_table
     return w.path if w.path else f"{jdbc.database_of(w.url)}:{w.db_table}"
 
 
 def arrays_supported(w: WriterSpec) -> bool:
     if w.arrays_supported is not None:
         return w.arrays_supported
-    if w.path:
+    if not w.url:
         return True
     return jdbc.database_of(w.url) == "postgresql"
 
@@ -97,14 +100,16 @@ def write_table(
     """
     result = WriteResult(target=target_name(w), mode=w.save_mode)
     try:
-        if not w.path or w.arrays_supported is not None:
+        if w.url or w.arrays_supported is not None:
             # Warehouse files store every Spark type; databases do not, nor may a warehouse
             # table that says which database's types it is held to.
             merge.check_writable(df.schema, arrays_supported=arrays_supported(w))
         if materialize_input:
             shared_dir(spark)
             df = df.checkpoint(eager=True)
-        if w.path:
+        if catalog.is_catalog_table(w):
+            _write_catalog(spark, df, w, result, stamp, stamp_column)
+        elif w.path:
             _write_files(spark, df, w, result, stamp, stamp_column, extra_commit)
         else:
             _write_jdbc(spark, df, w, result)
@@ -132,7 +137,14 @@ def _upsert_input(df: DataFrame, w: WriterSpec, target_schema, result: WriteResu
         # Without an ordering column the input's own order decides "last".
         kept = kept.withColumn("_rb_pos", F.monotonically_increasing_id())
         order = ["_rb_pos"]
-    latest = merge.latest_per_key(kept, key_in, order).drop("_rb_pos")
+    key_type = None if target_schema is None else target_schema[merge.resolve(target_schema.names, w.update_unique_key)].dataType
+    if not merge.collated(key_type) and w.key_collation:
+        key_type = T.StringType(w.key_collation)
+    if merge.collated(key_type):
+        # Spellings that the target takes for one key compete for its row; the last one's stays.
+        latest = merge.latest_per_key(kept.withColumn("_rb_key", F.col(key_in).cast(key_type)), "_rb_key", order).drop("_rb_key", "_rb_pos")
+    else:
+        latest = merge.latest_per_key(kept, key_in, order).drop("_rb_pos")
     if target_schema is not None:
         # Ordering columns only decide which row is last; they load only if the target has them.
         lower = {n.lower() for n in target_schema.names}
@@ -164,6 +176,47 @@ def touched_files(target: DataFrame, latest: DataFrame, key: str) -> list[str]:
     return sorted(FileTable.relative_file(r[0]) for r in rows)
 
 
+def _write_catalog(spark, df, w, result, stamp, stamp_column) -> None:
+    """Load a table of the session's catalog; an upsert joins into a new folder of files."""
+    mode, exists = w.save_mode, spark.catalog.tableExists(w.db_table)
+    if exists and mode == "errorifexists":
+        raise TargetExists(f"target {w.db_table} already exists")
+    if exists and mode == "ignore":
+        return
+    target = spark.table(w.db_table) if exists else None
+    if mode == "update":
+        latest, counted, kept_obs = _upsert_input(df, w, target.schema if exists else None, result)
+        # Read more than once from here on, so kept in the shared folder; this also settles the counts.
+        shared_dir(spark)
+        df = latest.checkpoint(eager=True)
+        _finish_counts(result, counted, kept_obs)
+    if mode == "update" and exists:
+        merged = merge.upsert_frame(target, df, w.update_unique_key, stamp_column=stamp_column, stamp=stamp, with_flags=True)
+        flags = Observation("upsert_flags")
+        catalog.replace_rows(spark, merged.observe(flags, *merge.upsert_counts(merged)).drop(merge.MATCHED, merge.INSERTED), w)
+        result.target_rows_updated = int(flags.get.get("target_rows_updated") or 0)
+        result.keys_inserted = int(flags.get.get("keys_inserted") or 0)
+        result.keys_updated = result.keys_kept - result.keys_inserted
+        result.rows_written = result.target_rows_updated + result.keys_inserted
+        return
+    if exists and (mode == "append" or w.truncate):
+        df = merge.align_columns(df, target.schema, fill_missing=True)
+    df, obs = _counted(df, "written")
+    if not exists:
+        catalog.create(spark, df, w)
+    elif mode == "append":
+        df.write.insertInto(w.db_table)
+    elif w.truncate:
+        catalog.replace_rows(spark, df, w)
+    else:
+        catalog.recreate(spark, df, w)
+    result.rows_written = int(obs.get.get("rows") or 0)
+    if mode == "update":
+        result.keys_inserted, result.keys_updated, result.target_rows_updated = result.keys_kept, 0, 0
+    else:
+        result.rows_in = result.rows_written
+
+
 def _write_files(spark, df, w, result, stamp, stamp_column, extra_commit) -> None:
     table = FileTable(w.path, w.format)
     before = table.current(spark)
@@ -271,6 +324,8 @@ def read_target(spark: SparkSession, w: WriterSpec, partition_column: str | None
     A database table is read through one connection unless ``partition_column`` names a
     numeric, date or timestamp column to read it by, in ``num_partitions`` ranges.
     """
+    if catalog.is_catalog_table(w):
+        return spark.table(w.db_table)
     if w.path:
         return FileTable(w.path, w.format).read(spark)
     return jdbc.read_table(spark, w, partition_column, num_partitions)

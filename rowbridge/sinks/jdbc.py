@@ -187,8 +187,9 @@ def merge_statements(token: str, target: str, staging: str, key: str, columns: l
     if token == "mysql":
         sets = ", ".join(f"t.{q(c)} = s.{q(c)}" for c in values)
         cols = ", ".join(q(c) for c in columns)
+        update = [f"UPDATE {target} t JOIN {staging} s ON t.{q(key)} = s.{q(key)} SET {sets}"] if values else []
         return [
-            f"UPDATE {target} t JOIN {staging} s ON t.{q(key)} = s.{q(key)} SET {sets}",
+            *update,
             f"INSERT INTO {target} ({cols}) SELECT DISTINCT {', '.join('s.' + q(c) for c in columns)} "
             f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{q(key)} = s.{q(key)})",
         ]

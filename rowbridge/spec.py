@@ -213,6 +213,9 @@ class WriterSpec:
     format: str = "parquet"
     # Whether the target database stores array columns (PostgreSQL does).
     arrays_supported: bool | None = None
+    # How the target database compares text keys, as a Spark collation: UTF8_LCASE ignores
+    # case.  A table of the session's catalog declares it itself.
+    key_collation: str | None = None
 
     @classmethod
     def from_dict(cls, d: dict) -> "WriterSpec":
@@ -244,6 +247,7 @@ class WriterSpec:
             path=_text(d.get("path")),
             format=_text(d.get("format")) or "parquet",
             arrays_supported=None if d.get("arraysSupported") is None else _bool(d.get("arraysSupported")),
+            key_collation=_text(d.get("keyCollation")),
         )
 
 
