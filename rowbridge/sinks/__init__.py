@@ -309,7 +309,12 @@ def _write_jdbc(spark, df, w, result) -> None:
         spark_mode = {"append": "append", "overwrite": "overwrite", "errorifexists": "errorifexists",
                       "ignore": "ignore"}[mode]
     df, obs = _counted(df, "written")
-    df.write.format("jdbc").options(**opts).mode(spark_mode).save()
+    if mode == "append" and w.exactly_once:
+        if not exists:
+            spark.createDataFrame([], df.schema).write.format("jdbc").options(**opts).save()
+        jdbc.append_once(spark, df, w)
+    else:
+        df.write.format("jdbc").options(**opts).mode(spark_mode).save()
     result.rows_written = int(obs.get.get("rows") or 0)
     if mode == "update":
         result.keys_inserted, result.keys_updated, result.target_rows_updated = result.keys_kept, 0, 0

@@ -17,7 +17,9 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
+import pandas as pd
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -280,6 +282,79 @@ def _scalar(conn, sql: str) -> int:
         stmt.close()
 
 
+def derby_casts(conn, table: str, columns: list[str]) -> dict[str, str]:
+    """Staged values of a Derby table as the target's declared types, where these differ or might."""
+    return {name: f'CAST(s."{name}" AS {kind})' for name, kind in _column_types(conn, table).items()
+            if name in columns and kind not in ("CLOB", "BLOB", "LONG VARCHAR")}
+
+
+# Columns of staged rows that say which task, and which attempt at it, wrote them.
+PART, ATTEMPT = "RB_PART", "RB_ATTEMPT"
+
+
+def with_attempt(df: DataFrame) -> DataFrame:
+    """``df`` with the number of each row's partition and of the task attempt that writes it."""
+
+    def attempt(part: pd.Series) -> pd.Series:
+        return pd.Series(TaskContext.get().taskAttemptId(), index=part.index)
+
+    return df.withColumn(PART, F.spark_partition_id()).withColumn(ATTEMPT, F.pandas_udf(attempt, "long")(PART))
+
+
+def stage_rows(df: DataFrame, options: dict[str, str]) -> None:
+    df.write.format("jdbc").options(**options).mode("append").save()
+
+
+def append_statement(token: str, target: str, staging: str, columns: list[str], casts: dict[str, str]) -> str:
+    """Move staged rows to the target, of each partition those of one attempt."""
+    part, attempt = quote(token, PART), quote(token, ATTEMPT)
+    first = f"SELECT {part} AS p, MIN({attempt}) AS a FROM {staging} GROUP BY {part}"
+    return (f"INSERT INTO {target} ({', '.join(quote(token, c) for c in columns)}) "
+            f"SELECT {', '.join(casts.get(c, 's.' + quote(token, c)) for c in columns)} FROM {staging} s "
+            f"JOIN ({first}) f ON s.{part} = f.p AND s.{attempt} = f.a")
+
+
+def append_once(spark: SparkSession, df: DataFrame, w: WriterSpec) -> None:
+    """Append every row exactly once to an existing table, whatever tasks are lost and run again.
+
+    A task commits its rows by itself, so one that is lost after its commit writes them twice.
+    Rows therefore go to a staging table first, marked with their task's attempt.  One statement
+    then moves one attempt of every partition to the target: other connections see all rows or
+    none.  A task's attempt is whole or absent, as it writes in one transaction.
+    """
+    token, staging = database_of(w.url), f"{w.db_table}_STG_{uuid.uuid4().hex[:8].upper()}"
+    options = write_options(w) | {"dbtable": staging}
+    for name in ("truncate", "createTableOptions"):
+        options.pop(name, None)
+    with connect(spark, w) as conn:
+        stmt = conn.createStatement()
+        try:
+            if token != "derby":
+                marks = ", ".join(f"CAST(0 AS DECIMAL(19)) AS {quote(token, c)}" for c in (PART, ATTEMPT))
+                columns = ", ".join(quote(token, c) for c in df.columns)
+                into = f" INTO {staging}" if token == "sqlserver" else ""
+                query = f"SELECT {columns}, {marks}{into} FROM {w.db_table} WHERE 1 = 0"
+                stmt.executeUpdate(query if into else f"CREATE TABLE {staging} AS {query}")
+            stage_rows(with_attempt(df), options)
+            casts = derby_casts(conn, w.db_table, df.columns) if token == "derby" else {}
+            conn.setAutoCommit(False)
+            try:
+                stmt.executeUpdate(append_statement(token, w.db_table, staging, df.columns, casts))
+                conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
+            finally:
+                conn.setAutoCommit(True)
+        finally:
+            try:
+                stmt.executeUpdate(f"DROP TABLE {staging}")
+            except Py4JJavaError as exc:
+                if not is_missing_table(token, exc.java_exception.getSQLState(), exc.java_exception.getErrorCode()):
+                    raise
+            stmt.close()
+
+
 def staged_upsert(spark: SparkSession, latest: DataFrame, w: WriterSpec, key: str) -> dict[str, int]:
     """Apply ``latest`` (one row per key, target column names) to a JDBC target.
 

@@ -8,11 +8,14 @@ readers, so filters and column pruning reach the database or the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rowbridge.sinks.jdbc import connection_options
+from rowbridge.sources.database import catalog_table
 from rowbridge.spec import ReaderSpec
 
 
@@ -112,11 +115,19 @@ def split_predicates(column: str, points: list[str]) -> list[str]:
     return preds
 
 
+def plain_table(r: ReaderSpec) -> bool:
+    """Whether the reader names a table and sets nothing that only the plain JDBC reader knows."""
+    special = (r.query, r.partition_column, r.num_partitions, r.custom_schema, r.prepare_query, r.session_init_statement, r.prefer_timestamp_ntz)
+    return not any(special) and re.fullmatch(r"[\w$#]+(\.[\w$#]+)*", r.db_table or "") is not None
+
+
 def read_source(spark: SparkSession, r: ReaderSpec) -> DataFrame:
     """One reader spec as a lazy DataFrame, cached when the spec asks for it.
 
     With ``split_points`` a JDBC read runs one task per range between the points
-    instead of Spark's equal-width stride, so skewed key ranges stay balanced.
+    instead of Spark's equal-width stride, so skewed key ranges stay balanced.  A whole table
+    read without further settings goes through a JDBC catalog, which lets the database do
+    aggregates, limits and samples, too.
     """
     if r.path:
         df = read_files(spark, r.path, r.format, r.schema)
@@ -128,6 +139,8 @@ def read_source(spark: SparkSession, r: ReaderSpec) -> DataFrame:
         url = opts.pop("url")
         df = spark.read.options(**opts).jdbc(url, table,
                                              predicates=split_predicates(r.partition_column, r.split_points))
+    elif plain_table(r):
+        df = catalog_table(spark, r)
     else:
         df = spark.read.format("jdbc").options(**jdbc_read_options(r)).load()
     if r.cache:

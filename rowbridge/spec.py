@@ -216,6 +216,9 @@ class WriterSpec:
     # How the target database compares text keys, as a Spark collation: UTF8_LCASE ignores
     # case.  A table of the session's catalog declares it itself.
     key_collation: str | None = None
+    # Appends to a database go through a staging table, so that a task that is run again after
+    # its commit leaves no copies.
+    exactly_once: bool = False
 
     @classmethod
     def from_dict(cls, d: dict) -> "WriterSpec":
@@ -248,6 +251,7 @@ class WriterSpec:
             format=_text(d.get("format")) or "parquet",
             arrays_supported=None if d.get("arraysSupported") is None else _bool(d.get("arraysSupported")),
             key_collation=_text(d.get("keyCollation")),
+            exactly_once=_bool(d.get("exactlyOnce"), False),
         )
 
 

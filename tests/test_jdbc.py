@@ -86,7 +86,7 @@ def test_filter_reaches_the_database(spark):
         q = read_source(spark, r).where(F.col("v") > 10)
         plan = q._jdf.queryExecution().executedPlan().toString()
         if push:
-            assert "GreaterThan(v,10)" in plan
+            assert "PushedFilters: [v IS NOT NULL, v > 10]" in plan
         assert _rows(q) == [(2, 50)]
 
 
