@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowbridge.session import run_dir
-from rowbridge.sinks.filetable import FileTable
 from rowbridge.sources.tables import load
 
 
@@ -34,17 +33,18 @@ def tokenizer(secret: str, kind: str):
 def masked_ledger_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None, secret: str | None = None) -> DataFrame:
     """Write masked accounts and a masked ledger, and return the two joined by their tokens.
 
-    Without ``secret`` a new one is drawn, so the tokens match no other copy.
+    Without ``secret`` a new one is drawn, so the tokens match no other copy.  Each account id is
+    turned into a token once, however many entries name it.
     """
     secret = secret or secrets.token_hex(32)
     account, holder = tokenizer(secret, "account"), tokenizer(secret, "holder")
     work = work_dir or run_dir(spark, "masked")
-    accounts, ledger = FileTable(f"{work}/accounts"), FileTable(f"{work}/ledger")
-    token = account(F.col("account_id").cast("string")).alias("account_token")
-    accounts.replace(spark, load(spark, data_dir, "accounts").select(
-        token, holder("holder_name").alias("holder_token"), "branch_id", "status", "opened_on"))
-    ledger.replace(spark, load(spark, data_dir, "ledger_entries").select(
-        "entry_id", token, "branch_id", "amount", "entry_type", "posted_at", "reversal_of"))
-    holders = accounts.read(spark).select("account_token", "holder_token")
-    return ledger.read(spark).join(holders, on="account_token", how="left").select(
+    accounts, ledger = load(spark, data_dir, "accounts"), load(spark, data_dir, "ledger_entries")
+    ids = accounts.select("account_id").union(ledger.select("account_id")).distinct()
+    ids.select("account_id", account(F.col("account_id").cast("string")).alias("account_token")).write.parquet(f"{work}/tokens")
+    tokens = spark.read.parquet(f"{work}/tokens")
+    accounts.join(tokens, "account_id", "left").select("account_token", holder("holder_name").alias("holder_token"), "branch_id", "status", "opened_on").write.parquet(f"{work}/accounts")
+    ledger.join(tokens, "account_id", "left").select("entry_id", "account_token", "branch_id", "amount", "entry_type", "posted_at", "reversal_of").write.parquet(f"{work}/ledger")
+    holders = spark.read.parquet(f"{work}/accounts").select("account_token", "holder_token")
+    return spark.read.parquet(f"{work}/ledger").join(holders, on="account_token", how="left").select(
         "entry_id", "account_token", "holder_token", "branch_id", "amount", "entry_type", "posted_at", "reversal_of")

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowbridge.functions.timeutil import utc_instant, utc_month
-from rowbridge.session import run_dir
-from rowbridge.sinks.filetable import FileTable
+from rowbridge.functions.timeutil import utc_instant, utc_micros, utc_month
+from rowbridge.sinks.catalog import create, new_table, replace_rows
 from rowbridge.sources.tables import load
+from rowbridge.spec import WriterSpec
 
 TOTAL = "decimal(24,2)"
 
@@ -52,34 +52,36 @@ def next_month(at: dt.datetime) -> dt.datetime:
     return dt.datetime(at.year + at.month // 12, at.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
 
 
-def publish_month(spark: SparkSession, ledger: DataFrame, published: FileTable, run_at: dt.datetime) -> None:
+def publish_month(spark: SparkSession, ledger: DataFrame, published: WriterSpec, run_at: dt.datetime) -> None:
     """Add entries recorded before ``run_at`` that no earlier run took to the published totals.
 
-    The totals and the instant of the run are committed together, so a stopped run leaves
-    both as they were, and one started again after its commit finds nothing to take.
+    Every row says when the totals were published last (``published_at``), so a stopped run
+    leaves totals and instant as they were, and one started again finds nothing to take.
     """
-    entry = published.current(spark)
+    before = spark.table(published.db_table) if spark.catalog.tableExists(published.db_table) else None
+    mark = before.agg(F.max(F.unix_micros("published_at"))).first()[0] if before is not None else None
     new = ledger.where(F.col("recorded_at") < utc_instant(run_at.isoformat()))
-    if entry is not None:
-        if entry["mark"] >= run_at.isoformat():
+    if mark is not None:
+        if mark >= utc_micros(run_at.isoformat()):
             return
-        new = new.where(F.col("recorded_at") >= utc_instant(entry["mark"]))
+        new = new.where(F.col("recorded_at") >= F.timestamp_micros(F.lit(mark)))
     rows = new.groupBy("branch_id", utc_month(F.col("posted_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_entries"), F.sum("amount").cast(TOTAL).alias("total"),
         utc_instant(run_at.isoformat()).alias("first_published"), F.lit(0).cast("long").alias("n_revisions"))
-    if entry is not None:
+    if before is not None:
         # A row in both is revised once more: one run each, less the first.
-        rows = rows.unionByName(published.read_version(spark, entry)).groupBy("branch_id", "month").agg(
+        rows = rows.unionByName(before.drop("published_at")).groupBy("branch_id", "month").agg(
             F.sum("n_entries").alias("n_entries"), F.sum("total").cast(TOTAL).alias("total"),
             F.min("first_published").alias("first_published"),
             (F.sum(F.col("n_revisions") + 1) - 1).alias("n_revisions"))
-    published.replace(spark, rows, operation="publish", extra={"mark": run_at.isoformat()}, base=entry)
+    rows = rows.withColumn("published_at", utc_instant(run_at.isoformat()))
+    (create if before is None else replace_rows)(spark, rows, published)
 
 
 def restated_monthly_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Branch totals per UTC month, published monthly and revised as late entries arrive."""
     ledger = load(spark, data_dir, "ledger_entries").select("branch_id", "posted_at", "recorded_at", "amount")
-    published = FileTable(f"{work_dir or run_dir(spark, 'restated')}/monthly_totals")
+    published = WriterSpec(**new_table(spark, "monthly_totals", work_dir))
     low, high = (None if m is None else dt.datetime.fromtimestamp(m // 1_000_000, dt.timezone.utc) for m in ledger.agg(
         F.min(F.unix_micros("recorded_at")), F.max(F.unix_micros("recorded_at"))).first())
     run_at = next_month(low or dt.datetime(1970, 1, 1))
@@ -87,7 +89,7 @@ def restated_monthly_totals(spark: SparkSession, data_dir: str, work_dir: str |
     while high is not None and run_at <= high:
         run_at = next_month(run_at)
         publish_month(spark, ledger, published, run_at)
-    return published.read(spark)
+    return spark.table(published.db_table).drop("published_at")
 
 
 RESTATED_MONTHLY_TOTALS_SQL = """
