@@ -1,13 +1,14 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass gives every vector a key of random hyperplane bits and sorts by it; similar
-vectors tend to share the first bits and so stand close.  Neighbours in a window are
-compared exactly.  Passes use other hyperplanes, and their pairs are united.
+Vectors are taken relative to the mean of their label, as random hyperplanes tell vectors apart
+only where these point in different directions.  Each pass gives every vector a key of random
+hyperplane bits and sorts by it; similar vectors tend to share the first bits and so stand close.
+Neighbours in a window are compared exactly.  Passes use other hyperplanes, and their pairs are
+united.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,64 +20,92 @@ from rowbridge.llm.graph import connected_components, stage
 from rowbridge.sources.tables import load
 
 MIN_COSINE = 0.98
-WINDOW = 64
+WINDOW = 1 << 12
 KEY_BITS = 62
 # Vectors that share a key's first bits and are sorted in one task, on average.
 GROUP_ROWS = 1 << 13
 # Part of the pairs at the lowest similarity that the passes may miss by estimate.
-MISSED = 1e-4
+MISSED = 1e-3
+MOST_PASSES = 1 << 8
+# Labels whose means are sent to every task; with more of them vectors are joined to the means.
+MOST_SENT = 1 << 12
 SEED = 11
 
 
-def passes_needed(rows: int, min_cosine: float, window: int = WINDOW, missed: float = MISSED) -> int:
+def passes_needed(rows: np.ndarray, closeness: np.ndarray, min_cosine: float, window: int = WINDOW, missed: float = MISSED) -> np.ndarray:
     """Passes after which a pair at ``min_cosine`` has stood in one window, but for ``missed``.
 
-    A pair shares a window if it agrees in the bits that tell ``rows`` from a window's size.
+    ``closeness`` is the mean cosine of two vectors of the label.  What remains of a pair's
+    similarity beyond it decides how many bits the pair shares; it must agree in those that
+    tell ``rows`` from a window's size.
     """
-    together = (1 - math.acos(min_cosine) / math.pi) ** max(1.0, math.log2(max(rows, 2) / window))
-    return max(4, math.ceil(math.log(missed) / math.log(1 - together)))
+    beyond = np.clip((min_cosine - closeness) / np.maximum(1 - closeness, 1e-9), 0.3, 1)
+    together = (1 - np.arccos(beyond) / np.pi) ** np.maximum(0, np.log2(np.maximum(rows, 1) / window))
+    return np.clip(np.ceil(np.log(missed) / np.log(np.maximum(1 - together, 1e-300))), 1, MOST_PASSES).astype(int)
 
 
 def window_pairs(vectors: np.ndarray, min_cosine: float, window: int = WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of similar unit vectors that stand within a window of each other.
 
-    While the last ``window`` neighbours of a vector still hold a similar one, it looks at
-    the next ``window``, so that large groups of near copies are found whole.
+    While the last ``window`` neighbours still hold a similar one, the next ``window`` are
+    compared, so that large groups of near copies are found whole.
     """
-    last_hit, active, step = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), 1
-    while len(active := active[(active + step < len(vectors)) & (last_hit[active] + window >= step)]):
-        for begin in range(0, len(active), 1 << 13):
-            a = active[begin : begin + (1 << 13)]
-            a = a[np.einsum("ij,ij->i", vectors[a], vectors[a + step]) >= min_cosine]
-            last_hit[a] = step
-            if len(a):
-                yield a, a + step
-        step += 1
+    for begin in range(0, len(vectors), 1 << 10):
+        end = min(begin + (1 << 10), len(vectors))
+        at, stop, hit = begin, end + window, True
+        while hit and at < len(vectors):
+            a, b = np.nonzero(vectors[begin:end] @ vectors[at:stop].T >= min_cosine)
+            a, b = a + begin, b + at
+            hit = bool((b >= max(end, stop - window)).any())
+            if (later := a < b).any():
+                yield a[later], b[later]
+            at, stop = stop, stop + window
+
+
+def label_means(vectors: DataFrame) -> DataFrame:
+    """Mean unit vector ``mean`` and number of vectors ``n`` of each label and vector length ``size``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.diff(batch.column(1).offsets.to_numpy())
+            for size in np.unique(lengths):
+                rows = batch.filter(pa.array(lengths == size))
+                x = rows.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
+                labels, at, n = np.unique(rows.column(0).to_numpy(), return_inverse=True, return_counts=True)
+                sums = np.zeros((len(labels), size))
+                np.add.at(sums, at, x / np.linalg.norm(x, axis=1)[:, None])
+                yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array(np.full(len(n), size, np.int32)), pa.array(n), pa.array(list(sums), pa.list_(pa.float64()))], names=["label", "size", "n", "sums"])
+
+    parts = vectors.select(F.col("label").cast("long").alias("label"), "vector").mapInArrow(add, "label long, size int, n long, sums array<double>")
+    means = parts.select("label", "size", "n", F.posexplode("sums")).groupBy("label", "size", "pos").agg(F.sum("n").alias("n"), (F.sum("col") / F.sum("n")).alias("m"))
+    return means.groupBy("label", "size").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("mean")).select("label", "size", "n", F.col("mean.m").alias("mean"))
 
 
 def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE, window: int = WINDOW) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of similar vectors with equal labels.
 
     ``vectors`` has ``id``, ``label`` and ``vector``, an array of finite numbers, not all zero.
+    A label of up to ``window`` vectors is compared whole.
     """
-    sizes = vectors.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
-    if not sizes[0]:
-        return vectors.sparkSession.createDataFrame([], "a long, b long")
-    passes, prefix = passes_needed(sizes[0], min_cosine, window), max(0, math.ceil(math.log2(sizes[0] / GROUP_ROWS)))
+    means = stage(label_means(vectors))
+    if means.count() <= MOST_SENT:
+        means = F.broadcast(means)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(2)
-            lengths = np.diff(column.offsets.to_numpy())
+            lengths = batch.column(3).to_numpy()
             for size in np.unique(lengths):  # vectors of other lengths never meet
                 rows = batch.filter(pa.array(lengths == size))
-                x = rows.column(2).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
-                for k in range(passes):
+                x, mean = (rows.column(i).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size) for i in (2, 5))
+                x, n = x / np.linalg.norm(x, axis=1)[:, None] - mean, rows.column(4).to_numpy()
+                passes = passes_needed(n, (mean * mean).sum(1), min_cosine, window)
+                prefix = np.maximum(0, np.ceil(np.log2(n / GROUP_ROWS))).astype(np.int64)
+                for k in range(passes.max()):
                     planes = np.random.default_rng([SEED, k, int(size)]).standard_normal((size, KEY_BITS))
                     keys = (x @ planes > 0) @ (np.int64(1) << np.arange(KEY_BITS - 1, -1, -1))
-                    group = (keys >> (KEY_BITS - prefix)) * passes + k
-                    yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), rows.column(2), pa.array(np.full(len(x), size, np.int32)), pa.array(group), pa.array(keys)],
-                                                     names=["id", "label", "vector", "size", "group", "key"])
+                    group = (keys >> (KEY_BITS - prefix)) * MOST_PASSES + k
+                    columns = [rows.column(0), rows.column(1), rows.column(2), rows.column(3), pa.array(group), pa.array(keys)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "vector", "size", "group", "key"]).filter(pa.array(passes > k))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(ids: list, parts: list) -> Iterator[pa.RecordBatch]:
@@ -104,7 +133,8 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE, window: in
             yield from pairs(ids, parts)
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    keyed = vectors.select("id", F.col("label").cast("long"), "vector").mapInArrow(project, f"id long, label long, vector {kind}, size int, group long, key long")
+    sized = vectors.select("id", F.col("label").cast("long").alias("label"), "vector", F.size("vector").alias("size")).join(means, ["label", "size"])
+    keyed = sized.select("id", "label", "vector", "size", "n", "mean").mapInArrow(project, f"id long, label long, vector {kind}, size int, group long, key long")
     sorted_ = keyed.repartition("label", "size", "group").sortWithinPartitions("label", "size", "group", "key", "id")
     return sorted_.mapInArrow(compare, "a long, b long").distinct()
 

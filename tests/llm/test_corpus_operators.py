@@ -133,6 +133,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 906))
 
 
+def test_links_within_a_tight_label_are_found(spark):
+    """Vectors of one label with a mean cosine of 0.94, most of them no links."""
+    rng = np.random.default_rng(13)
+    x = np.sqrt(0.94) * np.eye(1, 48) + np.sqrt(0.06 / 48) * rng.normal(size=(20000, 48))
+    x[10000:] = x[:10000] + rng.normal(size=(10000, 48)) * np.sqrt(0.018 / 48)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "id long, vector array<double>, label int").repartition(4)
+    found = embeddings.similar_pairs(rows, window=1024).count()
+    unit, links = x / np.linalg.norm(x, axis=1)[:, None], 0
+    for begin in range(0, len(x), 2000):
+        links += int((unit[begin : begin + 2000] @ unit.T >= 0.98).sum())
+    links = (links - len(x)) // 2
+    assert links > 5000 and 0.98 * links <= found <= links
+
+
 def test_url_rules_and_host_verdicts(spark):
     rows = [
         (1, "http://A.Example.com/en/x?y", ""), (2, "https://www.example.com/en/", ""), (3, "http://b.net/es/1", '<a href="http://good.org/">'), (4, "http://b.net/xx", None),
