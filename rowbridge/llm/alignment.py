@@ -8,6 +8,7 @@ up from then on.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -122,7 +123,10 @@ class Aligner:
                 ids += encode(text[begin:end])
             begin = end + 1
         whole = (" " + text).encode()
-        return both if all(b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in zip(self.tokens, both)) else None
+        # Byte-level tokens are cut from the text itself, so they spell it if they are as long.
+        if sum(map(self.known.lengths[0].__getitem__, both[0])) != len(whole) or b"".join(map(self.tokens[1].__getitem__, both[1])) != whole:
+            return None
+        return both
 
     def align(self, texts: list[str | None]) -> tuple:
         """Per text: numbers of tokens and groups, groups as text, linked id pairs and how often each occurs."""
@@ -165,6 +169,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, id_col: str = "doc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Vocabularies(*shared.value))
+        gc.disable()  # millions of remembered tuples, none in a cycle, would be searched again and again
         for batch in batches:
             begin, size, texts = 0, 0, []
             for i in range(batch.num_rows):
@@ -177,6 +182,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), *[pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)], pa.array(groups, pa.string()), *lists],
                                                  names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
                 begin, size, texts = i + 1, 0, []
+        gc.enable()
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, SCHEMA)
 
