@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -61,26 +62,35 @@ def read_vocabularies(folder: str | None = None) -> Vocabularies:
 
 
 class Windows(dict):
-    """Number of each window, by its two tuples of token ids; a new one is aligned when it is looked up."""
+    """Number of each window, by its token ids; a new one is aligned when it is looked up.
 
-    def __init__(self, lengths: tuple[list[int], list[int]]):
+    A key packs both tuples of ids as 32-bit numbers, the second vocabulary's counted on from the
+    first one's size, so that it tells where the second tuple begins.
+    """
+
+    def __init__(self, lengths: tuple[np.ndarray, np.ndarray]):
         super().__init__()
-        self.lengths, self.n_second = lengths, len(lengths[1])
+        self.n_first, self.n_second = map(len, lengths)
+        self.lengths = np.concatenate(lengths).tolist()
+        self.names = [str(i) for n in (self.n_first, self.n_second) for i in range(n)]
         self.texts: list[str] = []
         self.links, self.first = array("q"), array("q", [0])
 
-    def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        (a, b), (length_a, length_b) = key, self.lengths
-        groups, i, j, m, end_a, end_b = [], 0, 0, 0, 0, 0
-        for k, token in enumerate(a, 1):
-            end_a += length_a[token]
+    def __missing__(self, key: bytes) -> int:
+        ids, lengths, names = memoryview(key).cast("i").tolist(), self.lengths, self.names
+        groups, first, second, end_a, end_b = [], [], [], 0, 0
+        m = split = bisect_left(ids, True, key=self.n_first.__le__)
+        for token in ids[:split]:
+            end_a += lengths[token]
+            first.append(names[token])
             while end_b < end_a:
-                end_b += length_b[b[m]]
+                end_b += lengths[ids[m]]
+                second.append(names[ids[m]])
                 m += 1
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                self.links.append(token * self.n_second + b[m - 1])
-                i, j = k, m
+                groups.append(f"{','.join(first)}|{','.join(second)}")
+                self.links.append(token * self.n_second + ids[m - 1] - self.n_first)
+                first, second = [], []
         self.texts.append(";".join(groups))
         self.first.append(len(self.links))
         self[key] = number = len(self.texts) - 1
@@ -108,41 +118,45 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known = Windows(tuple(x.tolist() for x in self.lengths))
+        self.known = Windows(self.lengths)
 
-    def tokenize(self, text: str | None) -> tuple[list[int], list[int]] | None:
+    def tokenize(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         """Token ids of a space and the text, or None if either's tokens spell something else."""
         if not text:
             return None
-        both: tuple[list[int], list[int]] = [], []
+        first, second = [], []
         begin = 0
         while begin < len(text):
             cut = BREAK.search(text, begin + PART_CHARS)
             end = cut.start() if cut else len(text)
-            for ids, encode in zip(both, self.encode):
-                ids += encode(text[begin:end])
+            first += self.encode[0](text[begin:end])
+            second += self.encode[1](text[begin:end])
             begin = end + 1
-        whole = (" " + text).encode()
+        whole, ids = (" " + text).encode(), np.array(first, np.int32)
         # Byte-level tokens are cut from the text itself, so they spell it if they are as long.
-        if sum(map(self.known.lengths[0].__getitem__, both[0])) != len(whole) or b"".join(map(self.tokens[1].__getitem__, both[1])) != whole:
+        if self.lengths[0][ids].sum() != len(whole) or b"".join(map(self.tokens[1].__getitem__, second)) != whole:
             return None
-        return both
+        return ids, np.array(second, np.int32)
 
     def align(self, texts: list[str | None]) -> tuple:
         """Per text: numbers of tokens and groups, groups as text, linked id pairs and how often each occurs."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        encoded = [self.tokenize(t) or ([], []) for t in texts]
+        nothing = np.empty(0, np.int32)
+        encoded = [self.tokenize(t) or (nothing, nothing) for t in texts]
         n = [np.array([len(e[side]) for e in encoded]) for side in (0, 1)]
-        ids = [[i for e in encoded for i in e[side]] for side in (0, 1)]
-        flat = [np.array(x, np.int64) for x in ids]
+        flat = [np.concatenate([e[side] for e in encoded]).astype(np.int32) for side in (0, 1)]
         ends = [np.cumsum(lengths[f]) for lengths, f in zip(self.lengths, flat)]
         begins = [e - lengths[f] for e, lengths, f in zip(ends, self.lengths, flat)]
         # Texts follow one another, and each begins with a space, so no window crosses two texts.
         anchors = np.intersect1d(*(b[s[f]] for b, s, f in zip(begins, self.spaced, flat)), assume_unique=True)
-        cuts = [np.append(np.searchsorted(b, anchors), len(b)).tolist() for b in begins]
-        a, b, known = tuple(ids[0]), tuple(ids[1]), self.known
-        found = [known[a[i:k], b[j:m]] for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        cuts = [np.append(np.searchsorted(b, anchors), len(b)) for b in begins]
+        # Both tokenizers' ids in one row: each window's first tuple, then its second.
+        row = np.empty(len(flat[0]) + len(flat[1]), np.int32)
+        row[np.arange(len(flat[0])) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))] = flat[0]
+        row[np.arange(len(flat[1])) + np.repeat(cuts[0][1:], np.diff(cuts[1]))] = flat[1] + len(self.tokens[0])
+        packed, at, known = row.tobytes(), ((cuts[0] + cuts[1]) * row.itemsize).tolist(), self.known
+        found = [known[packed[i:j]] for i, j in zip(at, at[1:])]
         edges = np.searchsorted(cuts[0][:-1], np.concatenate([[0], np.cumsum(n[0])]))
         windows, first, links = np.array(found, np.int64), np.array(known.first), np.array(known.links)
         counts = first[windows + 1] - first[windows]
