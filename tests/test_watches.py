@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from rowbridge.streaming import read_stream
-from rowbridge.streaming.watches import match_reversals, watch_overdrafts
+from rowbridge.streaming.watches import GROUPS, match_reversals, watch_overdrafts
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -61,6 +61,21 @@ def test_quiet_overdrawn_account_is_reported_once_and_on_time(spark, tmp_path):
     assert seen[-1] == sorted([*first, (1, naive[2], naive[3], -3 * ten)])
 
 
+def test_many_accounts_share_few_states(spark, tmp_path):
+    schema = "account_id long, posted_at timestamp, amount decimal(14,2)"
+    most, cent = Decimal("999999999999.99"), Decimal("0.01")
+    # Every third account ends a cent below zero, after amounts of the greatest size.
+    steps = [
+        [row for i in range(3000) for row in ((i, day(0), most), (i, day(1), -most), (i, day(2), -cent if i % 3 == 0 else cent))],
+        [(i, day(3), -most) for i in range(0, 3000, 3)],
+        [(None, day(40), None)],
+    ]
+    seen = list(run_in_steps(spark, tmp_path, watch_overdrafts, schema, steps))
+    start, end = (d.replace(tzinfo=None) for d in (day(2), day(32)))
+    assert sorted(tuple(r) for r in seen[-1][0]) == [(i, start, end, -most - cent) for i in range(0, 3000, 3)]
+    assert 0 < max(n for _, held in seen for n in held) <= GROUPS + 1
+
+
 @pytest.mark.parametrize("job,schema", [
     (match_reversals, "entry_id long, entry_type string, reversal_of long, recorded_at timestamp"),
     (watch_overdrafts, "account_id long, posted_at timestamp, amount decimal(14,2)")])
