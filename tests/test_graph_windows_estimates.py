@@ -51,6 +51,22 @@ def test_closure_and_components_match_python(spark, data_root):
     assert got == comp
 
 
+def test_closure_saves_far_fewer_rows_than_pairs(spark, monkeypatch):
+    # A ring of 150 tables with chords: each reaches all, itself included.
+    edges = [(f"T{i}", f"T{(i + step) % 150}") for i in range(150) for step in (1, 7, 40)]
+    monkeypatch.setattr(spec_reports, "table_lineage_edges", lambda s, d: s.createDataFrame(edges, "source_table string, target_table string"))
+    saved, cut = [], spec_reports._cut
+    monkeypatch.setattr(spec_reports, "_cut", lambda df: saved.append(cut(df)) or saved[-1])
+    got = {(r.table_name, r.downstream_table): r.hops for r in spec_reports.downstream_impact_closure(spark, "").collect()}
+    want, frontier, hops = {}, set(edges), 1
+    while frontier:
+        want |= dict.fromkeys(frontier, hops)
+        frontier = {(a, f"T{(int(b[1:]) + step) % 150}") for a, b in frontier for step in (1, 7, 40)} - want.keys()
+        hops += 1
+    assert got == want and len(got) == 150 * 150
+    assert sum(df.count() for df in saved) < len(got)
+
+
 def _events(spark):
     base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
