@@ -73,3 +73,25 @@ def test_a_stopped_upsert_leaves_the_table(spark, tmp_path):
     for _ in range(2):
         write_table(spark, rows, w)
         assert content(spark, w) == [("a", 2, None), ("b", 2, None)]
+
+
+def test_a_missing_table_takes_declared_types_and_clause(spark, tmp_path):
+    w = WriterSpec(**catalog.new_table(spark, "declared", str(tmp_path)), create_table_column_types="CODE VARCHAR(4)", create_table_options="OPTIONS (compression 'zstd') COMMENT 'copy'")
+    rows = spark.createDataFrame([(1, " a  "), (2, None)], "id int, code string")
+    for mode in ("errorifexists", "overwrite"):
+        w.save_mode = mode
+        assert write_table(spark, rows, w).rows_written == 2
+        assert content(spark, w) == [(1, " a  "), (2, None)]
+        assert [(c.col_name, c.data_type) for c in spark.sql(f"DESCRIBE TABLE {w.db_table}").collect()] == [("id", "int"), ("code", "varchar(4)")]
+        assert spark.catalog.getTable(w.db_table).description == "copy"
+        assert all(".zstd." in name for name in read_target(spark, w).inputFiles())
+
+
+def test_a_refused_load_leaves_no_declared_table(spark, tmp_path):
+    w = WriterSpec(**catalog.new_table(spark, "refused", str(tmp_path)), create_table_column_types="code VARCHAR(4)")
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        write_table(spark, spark.createDataFrame([("abcde",)], "code string"), w)
+    w.create_table_options = "PARTITIONED BY (code)"
+    with pytest.raises(ValueError, match="partitions"):
+        write_table(spark, spark.createDataFrame([("abcd", 1)], "code string, id int"), w)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith(w.db_table)]
