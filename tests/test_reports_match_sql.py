@@ -64,6 +64,7 @@ CASES = [
     (sj.stamp_last_update, sj.STAMP_LAST_UPDATE_SQL),
     (sj.federated_region_totals, sj.FEDERATED_REGION_TOTALS_ORACLE_SQL),
     (sj.load_parquet_extract, sj.LOAD_PARQUET_EXTRACT_SQL),
+    (sj.scan_partitioned_ledger, sj.SCAN_PARTITIONED_LEDGER_SQL),
     (sj.scan_cached_reversal_pairs, sj.SCAN_CACHED_REVERSAL_PAIRS_SQL),
     (sj.incremental_ledger_sync, sj.INCREMENTAL_LEDGER_SYNC_SQL),
     (sjobs.stream_ledger_archive, sjobs.STREAM_LEDGER_ARCHIVE_SQL),

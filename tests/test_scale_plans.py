@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rowbridge.operators.versioned import upsert_together, with_version_columns
 from rowbridge.plans import ledger_reports, sync_jobs
 from rowbridge.sinks.filetable import FileTable
+from rowbridge.sources import read_in_ranges, stride_points
 
 
 def _plan(df):
@@ -31,6 +32,16 @@ def test_incremental_bounds_reach_the_scan(spark, data_root, tmp_path, monkeypat
         assert "GreaterThan(recorded_at" in plan and "LessThanOrEqual(recorded_at" in plan
 
 
+def test_files_are_read_in_parallel_ranges_that_keep_every_row(spark, tmp_path):
+    ids = [-5, 0, 24, 25, 50, 50, 99, 500, None]
+    spark.createDataFrame([(i,) for i in ids], "id bigint").coalesce(1).write.parquet(str(tmp_path / "t"))
+    df = read_in_ranges(spark.read.parquet(str(tmp_path / "t")), "id", stride_points(0, 100, 4))
+    assert df.rdd.getNumPartitions() == 4
+    assert "GreaterThanOrEqual(id,25), LessThan(id,50)" in _plan(df)
+    expected = [(i, 0 if i is None else min(max(i // 25, 0), 3)) for i in ids]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_upserts_at_the_same_time_equal_one(spark, tmp_path):
     table = FileTable(str(tmp_path / "m"))
     table.replace(spark, with_version_columns(spark.range(4).select("id", F.lit("old").alias("v"))))
