@@ -77,6 +77,15 @@ def test_partitioned_read_keeps_out_of_bound_rows(spark):
     assert df.count() == 8
 
 
+def test_clock_values_without_a_zone_stay_so(spark):
+    url = _url()
+    write_table(spark, spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00.123456' AS t"), _w(url, "CLOCK", save_mode="append"))
+    for wall_clock, kind in ((True, "timestamp_ntz"), (False, "timestamp")):
+        df = read_source(spark, ReaderSpec(url=url, user="app", password="app", db_table="CLOCK", prefer_timestamp_ntz=wall_clock))
+        assert df.dtypes == [("t", kind)]
+        assert df.select(df.t.cast("string")).first()[0] == "2025-03-09 02:30:00.123456"
+
+
 def test_filter_reaches_the_database(spark):
     url = _url()
     df = spark.createDataFrame([(1, 5), (2, 50)], "id bigint, v int")

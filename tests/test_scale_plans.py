@@ -42,6 +42,26 @@ def test_files_are_read_in_parallel_ranges_that_keep_every_row(spark, tmp_path):
     assert sorted(map(tuple, df.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_clock_values_do_not_depend_on_the_session(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+
+    def rows():
+        df = sync_jobs.scan_wall_clock_timestamps(spark, folder)
+        assert dict(df.dtypes)["updated_local"] == "timestamp_ntz"
+        return sorted(df.select("account_id", F.col("updated_local").cast("string"), F.unix_micros("updated_at")).collect())
+
+    expected = rows()
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert rows() == expected
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_upserts_at_the_same_time_equal_one(spark, tmp_path):
     table = FileTable(str(tmp_path / "m"))
     table.replace(spark, with_version_columns(spark.range(4).select("id", F.lit("old").alias("v"))))
