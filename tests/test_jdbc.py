@@ -86,6 +86,18 @@ def test_clock_values_without_a_zone_stay_so(spark):
         assert df.select(df.t.cast("string")).first()[0] == "2025-03-09 02:30:00.123456"
 
 
+def test_chosen_types_hold_for_databases_and_files(spark, tmp_path):
+    url, path = _url(), str(tmp_path / "t")
+    rows = spark.sql("SELECT 1 AS id, CAST(2.50 AS DECIMAL(14,2)) AS balance, 3 AS n")
+    write_table(spark, rows, _w(url, "TYPES", save_mode="append"))
+    rows.write.parquet(path)
+    types = "BALANCE DECIMAL(20,4), n BIGINT, gone STRING"
+    for source in ({"url": url, "user": "app", "password": "app", "db_table": "TYPES"}, {"path": path}):
+        df = read_source(spark, ReaderSpec(**source, custom_schema=types))
+        assert [t for _, t in df.dtypes] == ["int", "decimal(20,4)", "bigint"]
+        assert _rows(df) == [(1, Decimal("2.5000"), 3)]
+
+
 def test_filter_reaches_the_database(spark):
     url = _url()
     df = spark.createDataFrame([(1, 5), (2, 50)], "id bigint, v int")

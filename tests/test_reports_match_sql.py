@@ -65,6 +65,7 @@ CASES = [
     (sj.federated_region_totals, sj.FEDERATED_REGION_TOTALS_ORACLE_SQL),
     (sj.load_parquet_extract, sj.LOAD_PARQUET_EXTRACT_SQL),
     (sj.scan_partitioned_ledger, sj.SCAN_PARTITIONED_LEDGER_SQL),
+    (sj.scan_custom_schema_accounts, sj.SCAN_CUSTOM_SCHEMA_ACCOUNTS_SQL),
     (sj.scan_wall_clock_timestamps, sj.SCAN_WALL_CLOCK_TIMESTAMPS_SQL),
     (sj.scan_cached_reversal_pairs, sj.SCAN_CACHED_REVERSAL_PAIRS_SQL),
     (sj.incremental_ledger_sync, sj.INCREMENTAL_LEDGER_SYNC_SQL),
