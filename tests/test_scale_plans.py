@@ -42,15 +42,19 @@ def test_files_are_read_in_parallel_ranges_that_keep_every_row(spark, tmp_path):
     assert sorted(map(tuple, df.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_clock_values_do_not_depend_on_the_session(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def test_clock_values_do_not_depend_on_the_session(spark, tmp_path):
+    # 02:30 was skipped in New York on that day.
+    clock = F.when(F.col("id") > 0, F.lit("2025-03-09 02:30:00.123456").cast("timestamp_ntz"))
+    accounts = spark.range(2).select(F.col("id").alias("account_id"), clock.alias("updated_local"), F.timestamp_seconds(F.lit(1741505400)).alias("updated_at"))
+    accounts.write.parquet(str(tmp_path / "accounts.parquet"))
 
     def rows():
-        df = sync_jobs.scan_wall_clock_timestamps(spark, folder)
+        df = sync_jobs.scan_wall_clock_timestamps(spark, str(tmp_path))
         assert dict(df.dtypes)["updated_local"] == "timestamp_ntz"
-        return sorted(df.select("account_id", F.col("updated_local").cast("string"), F.unix_micros("updated_at")).collect())
+        return df.select("account_id", F.col("updated_local").cast("string"), F.unix_micros("updated_at")).orderBy("account_id").collect()
 
     expected = rows()
+    assert [r.updated_local for r in expected] == [None, "2025-03-09 02:30:00.123456"]
     settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
     before = {key: spark.conf.get(key) for key in settings}
     try:
