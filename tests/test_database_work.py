@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowbridge import read_source, write_table
+from rowbridge.plans import sync_jobs
 from rowbridge.sinks import jdbc, read_target
 from rowbridge.sources.database import covering, key_ranges, read_page, rows_of_keys
 from rowbridge.spec import ReaderSpec, WriterSpec
@@ -61,6 +62,19 @@ def test_only_rows_near_the_keys_leave_the_database(spark, source):
     assert rows_of_keys(read_source(spark, source()), keys.limit(0), "id").count() == 0
 
 
+def test_new_accounts_bring_their_ledger_from_files(spark, tmp_path):
+    def save(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    save("mirror_accounts", [(1,), (2,), (2,)], "account_id bigint")
+    save("account_updates", [(1,), (3,), (3,), (None,), (9,), (40,)], "account_id bigint")
+    save("ledger_entries", [(i, i % 10) for i in range(50)], "entry_id bigint, account_id bigint")
+    with mock.patch.object(sync_jobs, "write_table", wraps=write_table) as write:
+        got = sync_jobs.backfill_ledger_of_new_accounts(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert sorted(r.entry_id for r in got.collect()) == [i for i in range(50) if i % 10 in (3, 9)]
+    assert "PushedFilters: [Or(" in plan(write.call_args.args[1]) or "PushedFilters: [In(account_id" in plan(write.call_args.args[1])
+
+
 def test_tasks_that_run_again_after_their_commit_leave_no_copies(spark):
     w = WriterSpec(url=f"jdbc:derby:memory:once_{uuid.uuid4().hex[:8]};create=true", user="app", password="app", db_table="T", exactly_once=True)
     rows = spark.createDataFrame([(i // 2, None if i % 5 else "x") for i in range(100)], "id bigint, s string").repartition(5)
